@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import ratings
+from shelfwise.operators import ratings, sketches
 from shelfwise.plans import inputs
 from shelfwise.sources.reviews import valid_reviews
 
@@ -44,3 +44,13 @@ def product_scores_as_of(spark: SparkSession, tables_dir: str,
 def approx_rating_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate lower median of usable ratings per product."""
     return ratings.rating_median(inputs.reviews(spark, tables_dir))
+
+
+def approx_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per product."""
+    return sketches.distinct_reviewers(inputs.reviews(spark, tables_dir))
+
+
+def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with at least 1% of all valid review lines, in one pass."""
+    return sketches.heavy_products(inputs.reviews(spark, tables_dir))
