@@ -12,6 +12,30 @@ from pyspark.sql import functions as F
 
 
 
+def card_qualifies():
+    first = F.get(F.col("image"), 0)
+    return F.col("title").isNotNull() & (
+        F.col("image_is_list").isNull() | (F.col("image_is_list") & first.isNotNull()))
+
+
+def per_product(records: DataFrame) -> DataFrame:
+    """Every per-product choice in one aggregation (one shuffle of the catalogue).
+
+    Columns: asin, ``_rel`` (related, neg_bought) of the qualifying record
+    with the smallest list, ``_meta`` (title, imgUrl), ``_card`` (title,
+    imageURL); a choice is null when no record qualifies for it.  The
+    related, metadata and card tables are projections of this one frame, so
+    jobs reading several of them share its exchange.
+    """
+    bought_len = F.size(F.coalesce(F.col("also_bought"), F.array().cast("array<string>")))
+    rel = F.when(F.col("related_ok"), F.struct(F.col("related"), (-bought_len).alias("neg_bought")))
+    meta = F.struct(F.col("title"), F.col("imUrl").alias("imgUrl"))
+    card = F.when(card_qualifies(), F.struct(
+        F.col("title"), F.coalesce(F.get(F.col("image"), 0), F.lit("")).alias("imageURL")))
+    return records.groupBy("asin").agg(F.min(rel).alias("_rel"), F.min(meta).alias("_meta"),
+                                       F.min(card).alias("_card"))
+
+
 def chosen_related(records: DataFrame) -> DataFrame:
     """(asin, related, bought_len) of the record each product's list comes from.
 
@@ -20,12 +44,9 @@ def chosen_related(records: DataFrame) -> DataFrame:
     the one with the longest also_bought.  ``bought_len`` says how many of the
     leading elements came from also_bought.
     """
-    qualifying = records.where(F.col("related_ok"))
-    bought_len = F.size(F.coalesce(F.col("also_bought"), F.array().cast("array<string>")))
-    pick = F.min(F.struct(F.col("related"), (-bought_len).alias("neg_bought")))
-    return (qualifying.groupBy("asin").agg(pick.alias("_p"))
-            .select("asin", F.col("_p.related").alias("related"),
-                    (-F.col("_p.neg_bought")).alias("bought_len")))
+    return (per_product(records).where(F.col("_rel").isNotNull())
+            .select("asin", F.col("_rel.related").alias("related"),
+                    (-F.col("_rel.neg_bought")).alias("bought_len")))
 
 
 def related_products(records: DataFrame) -> DataFrame:
@@ -35,9 +56,7 @@ def related_products(records: DataFrame) -> DataFrame:
 
 def product_metadata(records: DataFrame) -> DataFrame:
     """(asin, title, imgUrl): the smallest (title, imgUrl) pair, null smallest."""
-    pick = F.min(F.struct(F.col("title"), F.col("imUrl").alias("imgUrl")))
-    return (records.groupBy("asin").agg(pick.alias("_p"))
-            .select("asin", "_p.title", "_p.imgUrl"))
+    return per_product(records).select("asin", "_meta.title", "_meta.imgUrl")
 
 
 def product_cards(records: DataFrame) -> DataFrame:
@@ -47,13 +66,8 @@ def product_cards(records: DataFrame) -> DataFrame:
     non-empty with a non-null first entry; ``imageURL`` is that first entry
     or ''.
     """
-    first = F.get(F.col("image"), 0)
-    qualifies = F.col("title").isNotNull() & (
-        F.col("image_is_list").isNull() | (F.col("image_is_list") & first.isNotNull()))
-    image_url = F.coalesce(first, F.lit(""))
-    pick = F.min(F.struct(F.col("title"), image_url.alias("imageURL")))
-    return (records.where(qualifies).groupBy("asin").agg(pick.alias("_p"))
-            .select("asin", "_p.title", "_p.imageURL"))
+    return (per_product(records).where(F.col("_card").isNotNull())
+            .select("asin", "_card.title", "_card.imageURL"))
 
 
 def first_per_key(records: DataFrame) -> DataFrame:
@@ -75,4 +89,4 @@ def duplicate_catalog_keys(records: DataFrame) -> DataFrame:
 
 def catalog_asins(records: DataFrame) -> DataFrame:
     """The distinct product ids that have a valid record."""
-    return records.select("asin").distinct()
+    return per_product(records).select("asin")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import utc_date
+from shelfwise.operators.catalog import card_qualifies
 
 
 def review_load_audit(parsed: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def review_load_audit(parsed: DataFrame) -> DataFrame:
 def catalog_load_audit(parsed: DataFrame) -> DataFrame:
     """Per catalogue file: lines, valid, rejected, usable per job, distinct products."""
     valid = F.col("reject_reason").isNull()
-    card = (F.col("title").isNotNull()
-            & (F.col("image_is_list").isNull()
-               | (F.col("image_is_list") & F.get(F.col("image"), 0).isNotNull())))
+    card = card_qualifies()
     per_product = parsed.groupBy("file", F.when(valid, F.col("asin")).alias("_asin")).agg(
         F.min("dumped_at").alias("dumped_at"),
         F.count(F.lit(1)).alias("lines"),

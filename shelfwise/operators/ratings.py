@@ -13,15 +13,25 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numbers import product_score, two_decimals
 
 
+def review_stats(reviews: DataFrame) -> DataFrame:
+    """(asin, review_count, n, total) in one aggregation.
+
+    review_count counts every valid review; n and total cover usable ratings
+    only.  Counts, means and scores are projections of this frame, so jobs
+    that need several of them share one exchange.
+    """
+    return reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"),
+                                       F.count("overall").alias("n"), F.sum("overall").alias("total"))
+
+
 def review_count(reviews: DataFrame) -> DataFrame:
     """(asin, review_count): every valid review counts, rated or not, repeats included."""
-    return reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"))
+    return review_stats(reviews).select("asin", "review_count")
 
 
 def rating_totals(reviews: DataFrame) -> DataFrame:
     """(asin, n, total) over usable ratings; the shared state of mean and score."""
-    rated = reviews.where(F.col("overall").isNotNull())
-    return rated.groupBy("asin").agg(F.count("overall").alias("n"), F.sum("overall").alias("total"))
+    return review_stats(reviews).where(F.col("n") > 0).select("asin", "n", "total")
 
 
 def mean_from_totals(totals: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.lists import concat_lists
 from shelfwise.functions.numbers import usable_number
-from shelfwise.sources.json_lines import (CORRUPT, STRICT_JSON, parse_object, reject_reason,
-                                          string_fields)
+from shelfwise.sources.json_lines import (CORRUPT, STRICT_JSON, parsed_once, reject_reason,
+                                          spread_lines, string_fields)
 
 # Top-level catalogue fields the jobs read.
 CATALOG_FIELDS = string_fields("asin", "title", "imUrl", "image", "price", "related")
@@ -44,7 +44,7 @@ def parse_catalog_records(raw: DataFrame, keep: tuple[str, ...] = ("file", "line
     list), also_bought, also_viewed, related_ok, related, price,
     reject_reason (null for a valid record).
     """
-    parsed = raw.select(*keep, "value", parse_object(F.col("value"), CATALOG_FIELDS).alias("_c"))
+    parsed = spread_lines(raw).select(*keep, "value", parsed_once(F.col("value"), CATALOG_FIELDS).alias("_c"))
     related_text = F.col("_c.related")
     image_text = F.col("_c.image")
     rel = F.from_json(related_text, RELATED_FIELDS, STRICT_JSON)

@@ -14,7 +14,7 @@ not an object.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,32 @@ def parse_object(value: Column, schema: T.StructType) -> Column:
     return F.from_json(value, schema, STRICT_JSON)
 
 
+def parsed_once(value: Column, schema: T.StructType) -> Column:
+    """``parse_object`` as a generator output, so each line is parsed once.
+
+    Catalyst inlines a projected ``from_json`` into every filter and
+    projection that reads one of its fields; producing the record from a
+    one-element ``explode`` makes it an attribute the optimizer cannot
+    substitute, so the JSON text is tokenized exactly once per line.
+    """
+    return F.explode(F.array(parse_object(value, schema)))
+
+
+def spread_lines(raw: DataFrame) -> DataFrame:
+    """Round-robin the raw lines over the cluster's cores when the scan is under-split.
+
+    Large inputs arrive as many splits and are left alone; a few big or
+    unsplittable files (gzip, single-row-group Parquet) would otherwise parse
+    on a handful of cores.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
+
+
 def reject_reason(value: Column, record: Column, key: str = "asin") -> Column:
     """Why a line is unusable: not_json, not_object, no_asin; null when valid.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import usable_number
-from shelfwise.sources.json_lines import parse_object, reject_reason, string_fields
+from shelfwise.sources.json_lines import parsed_once, reject_reason, spread_lines, string_fields
 
 # Top-level review fields the jobs read; everything else in a line is ignored.
 REVIEW_FIELDS = string_fields("asin", "overall", "reviewerID", "unixReviewTime")
@@ -27,8 +27,8 @@ def parse_review_lines(raw: DataFrame) -> DataFrame:
     or null), reviewer_id, unix_time (integer seconds or null), review_time,
     reject_reason (null for a valid review).
     """
-    rec = parse_object(F.col("value"), REVIEW_FIELDS)
-    parsed = raw.select("file", "line_no", "ingested_at", "value", rec.alias("_r"))
+    rec = parsed_once(F.col("value"), REVIEW_FIELDS)
+    parsed = spread_lines(raw).select("file", "line_no", "ingested_at", "value", rec.alias("_r"))
     unix_time = F.when(F.col("_r.unixReviewTime").rlike(_INTEGER_TEXT),
                        F.col("_r.unixReviewTime").try_cast("bigint"))
     return parsed.select(
