@@ -2,6 +2,7 @@ review_lines AS (
   SELECT file, line_no, ingested_at, value,
          CASE WHEN json_valid(value) THEN value END AS doc
   FROM review_json
+  WHERE {review_filter}
 ),
 review_parsed AS (
   SELECT file, line_no, ingested_at, value,
