@@ -57,7 +57,7 @@ def heavy_products(reviews: DataFrame, share: float = 0.01, slack: float = 0.001
                    capacity: int | None = None) -> DataFrame:
     """(asin, reviews_est, share) for products with at least ``share`` of rows.
 
-    One pass: every partition emits a Misra-Gries summary with
+    One pass over the reviews: every partition emits a Misra-Gries summary with
     ``capacity > 1/slack`` counters and its row count; summaries are summed
     per product.  Estimates undercount by at most slack * N, so keeping
     estimates >= (share - slack) * N lists every product at or above the
@@ -66,10 +66,12 @@ def heavy_products(reviews: DataFrame, share: float = 0.01, slack: float = 0.001
     cap = capacity or int(1.0 / slack) + 1
     summaries = reviews.select("asin").mapInPandas(
         lambda it: misra_gries(it, cap), "asin string, est long, rows long")
-    totals = summaries.groupBy("asin").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    n = totals.where(F.col("asin").isNull()).select(F.col("rows").alias("n"), F.lit(1).alias("_k"))
-    heavy = (totals.where(F.col("asin").isNotNull()).withColumn("_k", F.lit(1))
-             .join(F.broadcast(n), "_k")
-             .where(F.col("est") >= F.lit(share - slack) * F.col("n")))
+    # At most ``cap`` rows per input partition: small, so it is materialised
+    # once (reliable checkpoint) and the total row count read as one scalar.
+    totals = (summaries.groupBy("asin").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
+              .checkpoint())
+    n = totals.where(F.col("asin").isNull()).select("rows").first()
+    n = n["rows"] if n else 0
+    heavy = totals.where(F.col("asin").isNotNull() & (F.col("est") >= F.lit((share - slack) * n)))
     return heavy.select("asin", F.col("est").alias("reviews_est"),
-                        (F.col("est") / F.col("n")).alias("share"))
+                        (F.col("est") / F.lit(float(n) if n else None)).alias("share"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import ratings, sketches
 from shelfwise.plans import inputs
+from shelfwise.session import shared_dir
 from shelfwise.sources.reviews import valid_reviews
 
 # As-of moment used when the caller gives none: the middle of the delivery year.
@@ -53,4 +54,5 @@ def approx_reviewers_per_product(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with at least 1% of all valid review lines, in one pass."""
+    shared_dir(spark)
     return sketches.heavy_products(inputs.reviews(spark, tables_dir))
