@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import usable_number
+from shelfwise.functions.numbers import usable_number, utc_date
 from shelfwise.sources.json_lines import parsed_once, reject_reason, spread_lines, string_fields
 
 # Top-level review fields the jobs read; everything else in a line is ignored.
@@ -71,8 +71,6 @@ def write_typed_reviews(raw: DataFrame, path: str, rejects_path: str) -> None:
     The delivery day is the UTC day of ``ingested_at``; partitioning by it
     lets later jobs prune whole days.
     """
-    from shelfwise.functions.numbers import utc_date
-
     parsed = parse_review_lines(raw)
     (parsed.where(F.col("reject_reason").isNull())
      .select("file", "line_no", "ingested_at", "asin", "overall", "reviewer_id", "review_time",

@@ -106,3 +106,22 @@ def test_upsert_is_latest_record_and_rerun_stable(spark, small):
     assert len({r["asin"] for r in first}) == len(first)
     refreshed = keyed(JOBS["refresh_related_products"](spark, small).collect())
     assert set(refreshed) <= {r["asin"] for r in first}
+
+
+def test_recommend_entry_point_reads_stored_tables(spark, small, tmp_path):
+    from shelfwise.cli import main
+    from shelfwise.sources import lookup as lk
+    base = str(tmp_path / "lookup")
+    main(["build", small, base])
+    run = lk.current_run(spark, base)
+    seeds = sorted({r["asin"] for r in inputs.seed_requests(spark, small).collect() if r["asin"]})[:3]
+    out = str(tmp_path / "out")
+    main(["recommend", lk.table_location(base, run, "related_products"),
+          lk.table_location(base, run, "product_scores"), lk.table_location(base, run, "product_metadata"),
+          out, *seeds])
+    lines = spark.read.text(out).collect()
+    assert len(lines) == 1
+    got = [(e["asin"], e["score"], e["title"]) for e in json.loads(lines[0]["value"])]
+    expected = [(r["asin"], r["score"], r["title"])
+                for r in JOBS["recommend"](spark, small, seeds).orderBy("rank").collect()]
+    assert got == expected
