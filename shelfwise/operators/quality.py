@@ -111,3 +111,14 @@ def top_scored(scores: DataFrame, metadata: DataFrame, counts: DataFrame, k: int
     return titled.select(rank.alias("rank"), "asin", "score",
                          F.coalesce(F.col("title"), F.lit("")).alias("title"),
                          F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"))
+
+
+def rejects_by_day(parsed: DataFrame) -> DataFrame:
+    """(delivery_day, reason, lines): quarantined review lines per UTC delivery day.
+
+    A sudden rise of one reason on one day points at a broken feed.
+    """
+    rejected = parsed.where(F.col("reject_reason").isNotNull())
+    return (rejected.groupBy(utc_date(F.col("ingested_at")).alias("delivery_day"),
+                             F.col("reject_reason").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("lines")))
