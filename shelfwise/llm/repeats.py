@@ -117,8 +117,9 @@ def find_anchors(symbols: np.ndarray, firsts: np.ndarray, lasts: np.ndarray,
         packed = (grams & ~np.uint64(0xFFFFFFFF)) | places.astype(np.uint64)
         chosen = _window_minima(packed, window - gram + 1)
         starts = np.arange(low - base, min(len(chosen), low - base + PIECE))
-        owner = np.searchsorted(lasts, starts + base, side="right")
-        inside = lasts[np.minimum(owner, len(lasts) - 1)] - (starts + base) >= window
+        owner = np.minimum(np.searchsorted(lasts, starts + base, side="right"), len(lasts) - 1)
+        # a start before its document is at a separator
+        inside = (starts + base >= firsts[owner]) & (lasts[owner] - (starts + base) >= window)
         anchor = np.unique((chosen[starts[inside]] & np.uint64(0xFFFFFFFF)).astype(np.int64))
         owner = np.searchsorted(lasts, anchor + base, side="right")
         begin = np.maximum(firsts[owner] - base, anchor - (window - gram))

@@ -27,6 +27,8 @@ def made_up_rows(seed: int) -> list[tuple]:
         near = list(base)
         near[rng.randrange(len(near))] = word()
         texts.append(" ".join(near))
+    # texts of just under and just over a window, next to each other
+    texts += ["An " * 20, "An " * 20 + "x", ("An " * 20)[1:], ("An " * 20)[2:]]
     texts += ["", "aaaa " * 60, "-" * 300, None, "x", texts[1], texts[1]]
     rows = [(i * 3, text, "r", 1) for i, text in enumerate(texts)]
     return rows + [rows[5], (None, texts[2], None, None), (9, texts[3], "r", 1)]
