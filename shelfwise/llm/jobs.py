@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import simhash, substring_dedup, suffix_dedup
+from shelfwise.llm import decontamination, simhash, substring_dedup, suffix_dedup
 from shelfwise.tables import load
 
 
@@ -31,3 +31,12 @@ def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = simhash.simhash_groups(_documents(spark, tables_dir))
     return groups.select("doc.doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of the benchmark, and in which items."""
+    found = decontamination.find_benchmark_passages(_documents(spark, tables_dir),
+                                                    load(spark, tables_dir, "benchmark"))
+    return found.select("doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
