@@ -101,3 +101,14 @@ def words(blob: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray
     if not starts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
+
+
+def range_hashes(blob: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of rising ranges that do not overlap, a piece of ``blob`` at a time."""
+    found, low = [np.zeros(0, np.uint64)], 0
+    while low < len(starts):
+        high = max(low + 1, int(np.searchsorted(ends, starts[low] + PIECE, side="right")))
+        base = starts[low]
+        found.append(RangeHash(blob[base:ends[high - 1]]).of(starts[low:high] - base, ends[low:high] - base))
+        low = high
+    return np.concatenate(found)

@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import decontamination, simhash, substring_dedup, suffix_dedup
+from shelfwise.llm import (decontamination, embeddings, pieces, quality, simhash, substring_dedup, suffix_dedup,
+                           token_counts, token_store)
+from shelfwise.session import new_run_dir
 from shelfwise.tables import load
 
 
+#: The id that ends each document in the token store.
+END_ID = 2
+
+#: A document is predicted to be good from this probability on.
+GOOD = 0.3
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> Path:
+    """A vocabulary file in ``folder``, which defaults to the environment variable TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "documents").select("doc_id", "text")
 
@@ -40,3 +57,56 @@ def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame
     return found.select("doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """The fifth of all documents whose labels are never learned from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    """The classifier learned from the labels outside the held-out fifth."""
+    return quality.fit_quality(docs, load(spark, tables_dir, "labels").where(~held_out()))
+
+
+def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is good text."""
+    docs = _documents(spark, tables_dir)
+    scored = quality.score_quality(docs, quality_model(docs, spark, tables_dir))
+    return scored.select("doc.doc_id", F.coalesce(held_out("doc.doc_id"), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token totals by source and language: all documents come in, then those marked toxic are withdrawn."""
+    name = "word_bpe_49k.json"
+    docs = load(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
+    counted = token_counts.with_token_counts(docs, tokenizer_file(name, tokenizer_dir).read_text())
+    totals = token_counts.TokenTotals(spark, new_run_dir(spark, "token-totals"), name.removesuffix(".json"))
+    totals.commit(1, counted.drop("text"))
+    toxic = load(spark, tables_dir, "labels").where("toxic = 1")
+    withdrawn = toxic.select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in
+                                         (("source", "string"), ("lang", "string"), ("tokens", "long"))])
+    totals.commit(2, withdrawn)
+    return totals.totals()
+
+
+def sentencepiece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text again."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir).read_bytes()
+    coded = pieces.encode_and_decode(_documents(spark, tables_dir), model)
+    return coded.select("doc.doc_id", F.size("ids").alias("n_tokens"), "ids",
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def embedding_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates and the first vector of its group."""
+    return embeddings.near_vectors(load(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def token_id_output(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids, and read back where each starts, its length and its checksum."""
+    path = new_run_dir(spark, "token-ids")
+    definition = tokenizer_file("word_bpe_49k.json", tokenizer_dir).read_text()
+    token_store.write_token_ids(_documents(spark, tables_dir), definition, END_ID, path)
+    return token_store.with_checksum(token_store.read_token_ids(spark, path)).drop("ids")

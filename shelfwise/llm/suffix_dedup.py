@@ -143,3 +143,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, *
     return (found.select("doc", F.octet_length(text).cast("long").alias("n_bytes"),
                          cut(text, "spans").alias("cut"))
             .select("doc", "n_bytes", "cut.*"))
+
+
+def whole_characters(kept: pa.Array) -> pa.Array:
+    """Remaining bytes as text, without characters that were cut in part."""
+    return pa.array([data.decode(errors="ignore") for data in kept.to_pylist()], pa.string())
