@@ -6,7 +6,10 @@ text is cut, which the callers' tests check against whole-text encoding.
 
 from __future__ import annotations
 
+import json
+import string
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -14,7 +17,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shelfwise.llm.batches import joined
-from shelfwise.llm.hashing import WHITE, words
+from shelfwise.llm.hashing import WHITE, separators, words
 
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1 << 21
@@ -28,21 +31,20 @@ class WordMemory:
         self._forget()
 
     def _forget(self) -> None:
-        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self._starts, self._counts, self._ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._starts, self._counts, self._ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def _learn(self, blob: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
-        if len(self._hashes) + len(hashes) > REMEMBERED:
-            self._forget()
+        """Add words; ``hashes`` rise and are new."""
         found = self._encode([blob[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
-        counts = np.fromiter(map(len, found), np.int64, len(found))
+        counts = np.fromiter(map(len, found), np.int32, len(found))
         new = np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
-        self._counts, self._ids = np.concatenate([self._counts, counts]), np.concatenate([self._ids, new])
-        hashes = np.concatenate([self._hashes, hashes])
-        places = np.concatenate([self._places, len(self._places) + np.arange(len(found))])
-        order = np.argsort(hashes, kind="stable")
-        self._hashes, self._places = hashes[order], places[order]
+        first = (len(self._ids) + np.cumsum(counts) - counts).astype(np.int32)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._places = np.insert(self._places, at, len(self._starts) + np.arange(len(found), dtype=np.int32))
+        self._starts, self._counts = np.concatenate([self._starts, first]), np.concatenate([self._counts, counts])
+        self._ids = np.concatenate([self._ids, new])
 
     def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self._hashes):
@@ -60,10 +62,10 @@ class WordMemory:
                 self._forget()
                 known[:] = False
             self._learn(blob, starts[first[~known]], ends[first[~known]], distinct[~known])
-        word = self._places[self._find(distinct)[0]][which] if len(hashes) else np.zeros(0, np.int64)
+        word = self._places[self._find(distinct)[0]][which] if len(hashes) else np.zeros(0, np.int32)
         counts = self._counts[word]
-        offset = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-        return self._ids[np.repeat(self._starts[word], counts) + offset], counts
+        before = np.cumsum(counts, dtype=np.int64) - counts
+        return self._ids[np.arange(int(counts.sum())) + np.repeat(self._starts[word] - before, counts)], counts
 
 
 _memories: dict[tuple, WordMemory] = {}
@@ -77,11 +79,19 @@ def shared_memory(key: tuple, make: Callable[[], Callable[[list[str]], list[list
     return _memories[key]
 
 
+@lru_cache(1)
+def _joints(definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """Tables of letters and of the marks that no token joins to a letter before them."""
+    special = "".join(token["content"] for token in json.loads(definition)["added_tokens"])
+    marks = set(string.punctuation) - set(special)
+    return separators(string.ascii_letters.encode()), separators("".join(sorted(marks)).encode())
+
+
 def encode_by_words(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, and how many each text has (null: none).
 
-    ``definition`` is the JSON of a tokenizer that drops white space and whose
-    tokens do not cross it.
+    ``definition`` is the JSON of a tokenizer that drops white space, and
+    whose tokens do not join a letter and a punctuation mark after it.
     """
     def make():
         tokenizer = Tokenizer.from_str(definition)
@@ -89,7 +99,7 @@ def encode_by_words(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.nd
 
     memory = shared_memory(("words", definition), make)
     blob, stops = joined(texts)
-    starts, ends, hashes = words(np.frombuffer(blob, np.uint8), WHITE)
+    starts, ends, hashes = words(np.frombuffer(blob, np.uint8), WHITE, _joints(definition))
     ids, counts = memory.encode(blob, starts, ends, hashes)
     reached = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, stops)]
     return ids, np.diff(np.concatenate([[0], reached]))

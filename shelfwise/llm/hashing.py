@@ -10,7 +10,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 
 #: Bytes of text that are split into words or hashed at once.
-PIECE = 1 << 21
+PIECE = 1 << 20
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -89,17 +89,23 @@ def pieces(blob: np.ndarray, between: np.ndarray, size: int = PIECE) -> Iterator
         start = stop
 
 
-def words(blob: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start offsets, end offsets and 64-bit hashes of all words of ``blob``."""
-    starts, ends, hashes = [], [], []
+def words(blob: np.ndarray, between: np.ndarray,
+          joints: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start offsets, end offsets and 64-bit hashes of all words of ``blob``.
+
+    With ``joints``, words are also cut between a byte of the first table and
+    one of the second.
+    """
+    starts, ends, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for low, high in pieces(blob, between):
         part = blob[low:high]
         begin, end = word_bounds(part, between)
+        if joints:
+            cuts = np.flatnonzero(joints[0][part[:-1]] & joints[1][part[1:]]) + 1
+            begin, end = np.sort(np.concatenate([begin, cuts])), np.sort(np.concatenate([end, cuts]))
         hashes.append(RangeHash(part).of(begin, end))
         starts.append(begin + low)
         ends.append(end + low)
-    if not starts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
 
 

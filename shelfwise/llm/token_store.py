@@ -28,7 +28,7 @@ FILE_FORMAT = {
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#ids.list.element": "true",
     "parquet.dictionary.page.size": str(1 << 20),
-    "compression": "zstd",
+    "compression": "snappy",
 }
 
 
@@ -52,7 +52,7 @@ def write_token_ids(docs: DataFrame, definition: str, end_id: int, path: str) ->
     """Encode every text of ``docs(doc_id, text)`` and write it below ``path``.
 
     ``definition`` is the JSON of a tokenizer of the ``tokenizers`` library
-    that drops white space.  Each document ends with ``end_id``; a null text
+    as ``encode_by_words`` takes.  Each document ends with ``end_id``; a null text
     has no other id.  ``offset`` counts the ids before a document in its file,
     and ``part`` numbers the files in id order.  Null ids come first, and rows
     with the same id stand next to each other.
