@@ -29,13 +29,16 @@ def two_decimals(x: Column) -> Column:
     grouping separators), so 9/8 -> 1.12, 43/40 -> 1.07, 49/40 -> 1.23.
     ``round`` and ``bround`` work on the decimal expansion and disagree.
     """
-    return F.call_function("format_number", x, F.lit("0.00")).cast("double")
+    finite = F.when(F.abs(x) < F.lit(float("inf")), x)
+    return F.call_function("format_number", finite, F.lit("0.00")).cast("double")
 
 
 def product_score(mean: Column, n: Column) -> Column:
     """(mean * n) / (mean + n), unrounded; null when mean + n is zero."""
     n = n.cast("double")
-    return F.try_divide(mean * n, mean + n)
+    product = mean * n
+    # the same value for a product beyond the range of doubles
+    return F.when(F.abs(product) < F.lit(float("inf")), F.try_divide(product, mean + n)).otherwise(n / (1 + n / mean))
 
 
 def utc_date(ts: Column) -> Column:

@@ -1,9 +1,8 @@
 """The related-products graph: edge table, degree counts, clusters, PageRank.
 
-Iterative jobs (components, PageRank) run one DataFrame step per round and
-cut the lineage every round with a reliable ``checkpoint()`` into the
-session's checkpoint folder, so plans stay small and a lost executor only
-recomputes the current round.
+PageRank runs one DataFrame step per round and cuts the lineage every round
+with a reliable ``checkpoint()`` into the session's checkpoint folder, so
+plans stay small and a lost executor only recomputes the current round.
 """
 
 from __future__ import annotations
@@ -11,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.components import connected_components
+from shelfwise.working import materialize
+
 
 def related_edges(chosen: DataFrame) -> DataFrame:
     """(asin, position, kind, neighbour) from ``chosen_related`` rows."""
@@ -50,55 +52,29 @@ def reciprocal_pairs(related: DataFrame) -> DataFrame:
     return forward.join(backward, ["a", "b"], "inner").select("a", "b", "a_to_b", "b_to_a")
 
 
-def undirected_edges(related: DataFrame) -> DataFrame:
-    """(src, dst) both ways for every listed pair, without self-loops or repeats."""
-    pairs = (related.select(F.col("asin").alias("src"), F.explode("related").alias("dst"))
-             .where(F.col("src") != F.col("dst")))
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
 def vertices(related: DataFrame) -> DataFrame:
     """Every product with a list and every listed id."""
     return (related.select("asin")
             .unionByName(related.select(F.explode("related").alias("asin"))).distinct())
 
 
-def connected_components(related: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(asin, component, size): component is the smallest id connected to it.
+def related_components(related: DataFrame) -> DataFrame:
+    """(asin, component, size): component is the smallest id connected to it."""
+    own = related.select(F.col("asin").alias("src"), F.col("asin").alias("dst"))
+    edges = own.unionByName(related.select(F.col("asin").alias("src"), F.explode("related").alias("dst")))
+    found = materialize(connected_components(edges), "components")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("size")).hint("rebalance")
+    return found.join(sizes, "component").select(F.col("vertex").alias("asin"), "component", "size")
 
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease, and the loop stops when a round changes
-    nothing (one small count per round).
-    """
-    edges = undirected_edges(related).checkpoint()
-    labels = vertices(related).select("asin", F.col("asin").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("asin", "src"), "src")
-                   .select(F.col("dst").alias("asin"), "label"))
-        best = (labels.unionByName(offered).groupBy("asin").agg(F.min("label").alias("label")))
-        jumped = (best.join(best.select(F.col("asin").alias("label"), F.col("label").alias("_via")),
-                            "label", "left")
-                  .select("asin", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label")))
-                          .alias("label")))
-        updated = jumped.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "asin")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label").select("asin", F.col("label").alias("component"), "size"))
-
-
-def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_rounds: int = 500) -> DataFrame:
+
+def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """(asin, rank): stationary PageRank of the directed related graph.
 
     Edges go to each distinct other id in a list.  Rank held by vertices
     without out-edges is spread evenly.  Power iteration stops when no rank
-    moves by more than ``tolerance`` relative to its value.
+    moves by more than ``tolerance`` relative to its value.  Each round shrinks
+    the remaining error by ``damping``, so the loop ends on any graph, within
+    ``tolerance * damping / (1 - damping)`` of the true ranks.
     """
     links = (related.select(F.col("asin").alias("src"), F.explode("related").alias("dst"))
              .where(F.col("src") != F.col("dst")).distinct())
@@ -114,7 +90,7 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
              .select("asin", F.col("has_out").isNotNull().alias("has_out"),
                      F.lit(1.0 / n).alias("rank"))).checkpoint()
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    while True:
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d"))
         spread = dangling.select(F.coalesce(F.col("d"), F.lit(0.0)).alias("d"))
         contrib = (edges.join(ranks.select(F.col("asin").alias("src"), "rank"), "src")
@@ -126,6 +102,5 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
                            F.col("rank").alias("_prev"))).checkpoint()
         worst = updated.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
         ranks = updated.drop("_prev")
-        if worst is not None and worst < tolerance:
-            break
-    return ranks.select("asin", "rank")
+        if worst < tolerance:
+            return ranks.select("asin", "rank")

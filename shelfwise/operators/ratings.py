@@ -7,12 +7,28 @@ input partition, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import product_score, two_decimals
 
 
+#: A power of two, so scaling by it is exact; sums of scaled ratings stay finite.
+_SCALE = 2.0 ** -64
+
+
+def mean_rating(totals: DataFrame) -> Column:
+    """The unrounded mean from ``n`` and ``total``.
+
+    Where ``total`` is beyond doubles, it comes from ``scaled``; without that
+    column it is infinite.
+    """
+    mean = F.col("total") / F.col("n")
+    if "scaled" not in totals.columns:
+        return mean
+    return F.when(F.abs("total") < F.lit(float("inf")), mean).otherwise(F.col("scaled") / F.col("n") / F.lit(_SCALE))
+
+
 def review_stats(reviews: DataFrame) -> DataFrame:
     """(asin, review_count, n, total) in one aggregation.
 
@@ -20,8 +36,9 @@ def review_stats(reviews: DataFrame) -> DataFrame:
     only.  Counts, means and scores are projections of this frame, so jobs
     that need several of them share one exchange.
     """
-    return reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"),
-                                       F.count("overall").alias("n"), F.sum("overall").alias("total"))
+    return reviews.groupBy("asin").agg(
+        F.count(F.lit(1)).alias("review_count"), F.count("overall").alias("n"), F.sum("overall").alias("total"),
+        F.sum(F.col("overall") * F.lit(_SCALE)).alias("scaled"))
 
 
 def review_count(reviews: DataFrame) -> DataFrame:
@@ -30,17 +47,17 @@ def review_count(reviews: DataFrame) -> DataFrame:
 
 
 def rating_totals(reviews: DataFrame) -> DataFrame:
-    """(asin, n, total) over usable ratings; the shared state of mean and score."""
-    return review_stats(reviews).where(F.col("n") > 0).select("asin", "n", "total")
+    """(asin, n, total, scaled) over usable ratings; the shared state of mean and score."""
+    return review_stats(reviews).where(F.col("n") > 0).select("asin", "n", "total", "scaled")
 
 
 def mean_from_totals(totals: DataFrame) -> DataFrame:
-    mean = F.col("total") / F.col("n")
+    mean = mean_rating(totals)
     return totals.select("asin", two_decimals(mean).alias("average_rating"))
 
 
 def score_from_totals(totals: DataFrame) -> DataFrame:
-    mean = F.col("total") / F.col("n")
+    mean = mean_rating(totals)
     return (totals.where((mean + F.col("n")) != 0)
             .select("asin", two_decimals(product_score(mean, F.col("n"))).alias("score")))
 

@@ -15,6 +15,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.working import materialize
+
+
+def _plain(table: DataFrame) -> DataFrame:
+    """The table without the partitioning of the aggregation that made it.
+
+    Adaptive execution splits the hot keys of a join only if both sides are
+    plain shuffles.
+    """
+    return table.hint("rebalance")
+
 
 def request_seeds(requests: DataFrame) -> DataFrame:
     """(request_id, seed): distinct non-null seeds per request."""
@@ -28,30 +39,47 @@ def candidates(related: DataFrame, seeds: DataFrame) -> DataFrame:
     ``seeds`` is (request_id, seed); ids match exactly.  ``seeds_listing``
     counts the request's distinct seeds whose list holds the id.
     """
-    matched = seeds.join(related.withColumnRenamed("asin", "seed"), "seed", "inner")
-    listed = matched.select("request_id", "seed", F.explode("related").alias("asin"))
-    per_seed = listed.distinct()
-    return per_seed.groupBy("request_id", "asin").agg(F.count(F.lit(1)).alias("seeds_listing"))
+    matched = seeds.join(_plain(related.withColumnRenamed("asin", "seed")), "seed", "inner")
+    listed = matched.select("request_id", F.explode(F.array_distinct("related")).alias("asin"))
+    return listed.groupBy("request_id", "asin").agg(F.count(F.lit(1)).alias("seeds_listing"))
 
 
 def attach_scores(ids: DataFrame, scores: DataFrame) -> DataFrame:
     """Adds ``score`` (0.0 for unscored ids), keeping every input row."""
-    scoped = scores.join(ids.select("asin").distinct(), "asin", "left_semi")
-    return (ids.join(scoped, "asin", "left")
+    return (ids.join(_plain(scores), "asin", "left")
             .withColumn("score", F.coalesce(F.col("score"), F.lit(0.0))))
 
 
 def attach_titles(ids: DataFrame, metadata: DataFrame) -> DataFrame:
     """Adds ``title`` ('' for unknown or untitled ids), keeping every input row."""
-    scoped = metadata.select("asin", "title").join(ids.select("asin").distinct(), "asin", "left_semi")
-    return (ids.join(scoped, "asin", "left")
+    return (ids.join(_plain(metadata.select("asin", "title")), "asin", "left")
             .withColumn("title", F.coalesce(F.col("title"), F.lit(""))))
 
 
-def _rank_within(partition: list[str]) -> Column:
-    order = [F.col("score").desc(), F.col("asin").asc()]
-    window = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return F.row_number().over(window)
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.asc("asin")]
+
+
+#: ``monotonically_increasing_id`` holds the row number in this many low bits.
+_ROW_BITS = 33
+
+
+def _rank_all(scored: DataFrame) -> DataFrame:
+    """Adds ``rank`` over all rows, which are sorted in parallel.
+
+    Each partition holds a range of the order and numbers its own rows; the
+    sizes of the partitions before it, one small row each, give the rest.
+    """
+    numbered = materialize(
+        scored.repartitionByRange(*_best_first()).sortWithinPartitions(*_best_first())
+        .withColumn("_place", F.monotonically_increasing_id()), "ranking")
+    part = F.shiftright("_place", _ROW_BITS).alias("_part")
+    sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (numbered.withColumn("_part", part).join(before, "_part")
+            .withColumn("rank", (F.col("_before") + within + 1).cast("int")))
 
 
 def recommend_batch(related: DataFrame, scores: DataFrame, metadata: DataFrame,
@@ -63,7 +91,7 @@ def recommend_batch(related: DataFrame, scores: DataFrame, metadata: DataFrame,
     """
     cands = candidates(related, request_seeds(requests)).select("request_id", "asin")
     titled = attach_titles(attach_scores(cands, scores), metadata)
-    return titled.select("request_id", _rank_within(["request_id"]).alias("rank"),
+    return titled.select("request_id", F.row_number().over(Window.partitionBy("request_id").orderBy(*_best_first())).alias("rank"),
                          "asin", "score", "title")
 
 
@@ -91,7 +119,7 @@ def recommend(related: DataFrame, scores: DataFrame, metadata: DataFrame,
         lists = related.where(F.col("asin").isin(wanted))
     cands = lists.select(F.explode("related").alias("asin")).distinct()
     titled = attach_titles(attach_scores(cands, scores), metadata)
-    return titled.select(_rank_within([]).alias("rank"), "asin", "score", "title")
+    return _rank_all(titled).select("rank", "asin", "score", "title")
 
 
 def recommend_all(related: DataFrame, scores: DataFrame) -> DataFrame:
@@ -100,7 +128,7 @@ def recommend_all(related: DataFrame, scores: DataFrame) -> DataFrame:
     A product with an empty list keeps its row with [].  The nested list is
     built per product and bounded by that product's list length.
     """
-    edges = (related.select("asin", F.explode("related").alias("other")).distinct())
+    edges = related.select("asin", F.explode(F.array_distinct("related")).alias("other"))
     scored = attach_scores(edges.withColumnRenamed("asin", "owner").withColumnRenamed("other", "asin"),
                            scores)
     nested = (scored.groupBy("owner").agg(

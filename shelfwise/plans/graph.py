@@ -41,7 +41,7 @@ def reciprocal_related_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected clusters of the undirected related graph."""
     shared_dir(spark)
-    return graph.connected_components(inputs.related(spark, tables_dir))
+    return graph.related_components(inputs.related(spark, tables_dir))
 
 
 def related_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

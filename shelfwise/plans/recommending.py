@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import recommend as rec
 from shelfwise.plans import inputs
+from shelfwise.plans.publish import build_catalog_tables
+from shelfwise.session import new_run_dir
+from shelfwise.sources import lookup
 
 TOP_K = 10
 
@@ -94,3 +97,18 @@ def unknown_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (normalized.join(close, "_norm", "left")
             .select("request_id", F.col("seed").alias("asin"),
                     F.coalesce(F.col("close_match"), F.lit(False)).alias("close_match")))
+
+
+def recommend_from_stored(spark: SparkSession, base: str, requests: DataFrame) -> DataFrame:
+    """Answer ``requests`` from the newest complete snapshot published below ``base``."""
+    run = lookup.current_run(spark, base)
+    related, scores, metadata = (lookup.read_table(spark, base, name, run) for name in
+                                 ("related_products", "product_scores", "product_metadata"))
+    return rec.recommend_batch(related, scores, metadata, requests)
+
+
+def recommend_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish a lookup snapshot, then answer the request table from it alone."""
+    base = new_run_dir(spark, "lookup_tables")
+    build_catalog_tables(spark, tables_dir, base)
+    return recommend_from_stored(spark, base, inputs.seed_requests(spark, tables_dir))

@@ -14,25 +14,32 @@ from pyspark.sql import types as T
 
 from shelfwise.functions.lists import concat_lists
 from shelfwise.functions.numbers import usable_number
-from shelfwise.sources.json_lines import (CORRUPT, STRICT_JSON, parsed_once, reject_reason,
-                                          spread_lines, string_fields)
+from shelfwise.sources.json_lines import (STRICT_JSON, is_quoted, parsed_once, reject_reason, string_fields,
+                                          string_value)
 
 # Top-level catalogue fields the jobs read.
 CATALOG_FIELDS = string_fields("asin", "title", "imUrl", "image", "price", "related")
 
-# The typed shape of ``related``: other keys (bought_together, ...) are ignored.
-RELATED_FIELDS = T.StructType([
-    T.StructField("also_bought", T.ArrayType(T.StringType())),
-    T.StructField("also_viewed", T.ArrayType(T.StringType())),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# The lists inside ``related`` as JSON text; other keys (bought_together, ...) are ignored.
+RELATED_FIELDS = string_fields("also_bought", "also_viewed")
 
 _IS_OBJECT = r"^\{"
 _IS_LIST = r"^\["
 
+#: A JSON list of strings, and one of strings and nulls.
+_STRINGS = r'^\[\s*(?:"(?:[^"\\]++|\\.)*+"\s*(?:,\s*(?=")|(?=\])))*+\]$'
+_STRINGS_OR_NULLS = r'^\[\s*(?:(?:"(?:[^"\\]++|\\.)*+"|null)\s*(?:,\s*(?=["n])|(?=\])))*+\]$'
+_STRING_FIRST = r'^\[\s*"'
 
-def _has_null(ids: Column) -> Column:
-    return F.coalesce(F.exists(ids, lambda x: x.isNull()), F.lit(False))
+
+def _list(text: Column) -> Column:
+    """The elements of a JSON list as text; null when it is no list."""
+    return F.when(text.rlike(_IS_LIST), F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON))
+
+
+def _usable_list(text: Column) -> Column:
+    """Whether a list is absent, null, or holds only strings."""
+    return text.isNull() | text.rlike(_STRINGS)
 
 
 def parse_catalog_records(raw: DataFrame, keep: tuple[str, ...] = ("file", "line_no", "dumped_at")
@@ -41,34 +48,35 @@ def parse_catalog_records(raw: DataFrame, keep: tuple[str, ...] = ("file", "line
 
     Columns: the ``keep`` lineage columns, value, asin, title, imUrl, image,
     image_is_list (null when image is absent or null, false when it is not a
-    list), also_bought, also_viewed, related_ok, related, price,
+    list), all_images (the list if it holds only strings and nulls), also_bought, also_viewed, related_ok, related, price,
     reject_reason (null for a valid record).
     """
-    parsed = spread_lines(raw).select(*keep, "value", parsed_once(F.col("value"), CATALOG_FIELDS).alias("_c"))
-    related_text = F.col("_c.related")
-    image_text = F.col("_c.image")
-    rel = F.from_json(related_text, RELATED_FIELDS, STRICT_JSON)
-    image_is_list = image_text.rlike(_IS_LIST)
-    image = F.when(image_is_list, F.from_json(image_text, T.ArrayType(T.StringType()), STRICT_JSON))
+    parsed = raw.select(*keep, "value", parsed_once(F.col("value"), CATALOG_FIELDS).alias("_c"))
+    line, record = F.col("value"), F.col("_c")
+    image_is_list = record.image.rlike(_IS_LIST) & ~is_quoted(line, "image")
+    related_is_object = F.coalesce(record.related.rlike(_IS_OBJECT) & ~is_quoted(line, "related"), F.lit(False))
     with_rel = parsed.select(
-        *keep, "value", "_c",
-        rel.alias("_rel"), image.alias("image"), image_is_list.alias("image_is_list"))
-    ab = F.when(related_text.rlike(_IS_OBJECT), F.col("_rel.also_bought"))
-    av = F.when(related_text.rlike(_IS_OBJECT), F.col("_rel.also_viewed"))
-    related_ok = (F.coalesce(related_text.rlike(_IS_OBJECT), F.lit(False))
-                  & F.col("_rel").isNotNull() & F.col(f"_rel.{CORRUPT}").isNull()
-                  & ~_has_null(F.col("_rel.also_bought")) & ~_has_null(F.col("_rel.also_viewed")))
+        *keep, "value", "_c", image_is_list.alias("image_is_list"),
+        F.when(related_is_object, F.from_json(record.related, RELATED_FIELDS, STRICT_JSON)).alias("_rel"))
+    bought, viewed = _list(F.col("_rel.also_bought")), _list(F.col("_rel.also_viewed"))
+    related_ok = (F.col("_rel").isNotNull() & _usable_list(F.col("_rel.also_bought"))
+                  & _usable_list(F.col("_rel.also_viewed")))
+    # a first element of another type counts as none
+    images = _list(record.image)
+    image = F.when(F.col("image_is_list"), F.when(
+        record.image.rlike(_STRING_FIRST) | (F.size(images) == 0), images).otherwise(F.array(F.lit(None).cast("string"))))
     return with_rel.select(
         *keep, "value",
         F.col("_c.asin").alias("asin"),
-        F.col("_c.title").alias("title"),
-        F.col("_c.imUrl").alias("imUrl"),
-        "image", "image_is_list",
-        ab.alias("also_bought"), av.alias("also_viewed"),
+        string_value(line, record, "title").alias("title"),
+        string_value(line, record, "imUrl").alias("imUrl"),
+        image.alias("image"), "image_is_list",
+        F.when(record.image.rlike(_STRINGS_OR_NULLS), images).alias("all_images"),
+        bought.alias("also_bought"), viewed.alias("also_viewed"),
         related_ok.alias("related_ok"),
-        F.when(related_ok, concat_lists(F.col("_rel.also_bought"), F.col("_rel.also_viewed")))
+        F.when(related_ok, concat_lists(bought, viewed))
          .alias("related"),
-        usable_number(F.col("_c.price")).alias("price"),
+        F.when(~is_quoted(line, "price"), usable_number(F.col("_c.price"))).alias("price"),
         reject_reason(F.col("value"), F.col("_c")).alias("reject_reason"),
     )
 
@@ -86,5 +94,5 @@ def catalog_rejects(raw: DataFrame) -> DataFrame:
 def typed_catalog(raw: DataFrame) -> DataFrame:
     """Valid records in the published nested layout, with lineage."""
     return valid_records(raw).select(
-        "file", "line_no", "dumped_at", "asin", "title", "imUrl", "image",
-        "also_bought", "also_viewed", "related_ok", "price")
+        "file", "line_no", "dumped_at", "asin", "title", "imUrl",
+        F.when(F.col("image_is_list"), F.col("all_images")).alias("image"), "also_bought", "also_viewed", "related_ok", "price")

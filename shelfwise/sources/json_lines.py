@@ -7,22 +7,19 @@ look corrupt.  Nested fields that need types are parsed again from that text
 by the consumer.  Lenient Jackson features (single quotes, NaN, unquoted
 names, comments, leading zeros) stay off.
 
-Only lines that fail this parse are parsed a second time, with the strict
-``try_parse_json``, to tell text that is not JSON at all from JSON that is
-not an object.
+The parser stops at the end of the first value, so each line is read as the
+first of two elements of a list.  Anything after the value breaks the list or
+adds to it.  A name given twice keeps its last value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -37,55 +34,56 @@ NOT_OBJECT = "not_object"
 NO_ASIN = "no_asin"
 
 _OPENS_OBJECT = r"^[ \t\r\n]*\{"
-_CLOSES_OBJECT = r"\}[ \t\r\n]*$"
 
+#: Marks the element after the line's own value.
+_END = "_end"
 
-def string_fields(*names: str) -> T.StructType:
-    """A top-level schema of string fields plus the corrupt-record column."""
-    return T.StructType([T.StructField(n, T.StringType()) for n in names]
-                        + [T.StructField(CORRUPT, T.StringType())])
+#: How the JSON text of anything but a string begins.
+_OTHER_TYPE = r"^(-?[0-9]|true$|false$|[\[{])"
 
 
-def parse_object(value: Column, schema: T.StructType) -> Column:
-    return F.from_json(value, schema, STRICT_JSON)
+def string_fields(*names: str) -> T.StructType:
+    """A schema of string fields."""
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def parsed_once(value: Column, schema: T.StructType) -> Column:
-    """``parse_object`` as a generator output, so each line is parsed once.
+def parsed_once(value: Column, fields: T.StructType) -> Column:
+    """The line's object with the given fields, or null if it is not exactly one object.
 
     Catalyst inlines a projected ``from_json`` into every filter and
     projection that reads one of its fields; producing the record from a
     one-element ``explode`` makes it an attribute the optimizer cannot
     substitute, so the JSON text is tokenized exactly once per line.
     """
-    return F.explode(F.array(parse_object(value, schema)))
+    element = T.StructType([*fields.fields, T.StructField(_END, T.StringType())])
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(element), STRICT_JSON)
+    return F.explode(F.transform(F.array(pair), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, 1)[_END] == "1"), F.get(found, 0))))
 
 
-def spread_lines(raw: DataFrame) -> DataFrame:
-    """Round-robin the raw lines over the cluster's cores when the scan is under-split.
-
-    Large inputs arrive as many splits and are left alone; a few big or
-    unsplittable files (gzip, single-row-group Parquet) would otherwise parse
-    on a handful of cores.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
+def _is_json(value: Column) -> Column:
+    """Whether the text is exactly one JSON value of any kind."""
+    pair = F.from_json(F.concat(F.lit("["), value, F.lit(',"1"]')), T.ArrayType(T.StringType()), STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == "1"), F.lit(False))
 
 
 def reject_reason(value: Column, record: Column, key: str = "asin") -> Column:
     """Why a line is unusable: not_json, not_object, no_asin; null when valid.
 
-    A valid line is exactly one JSON object (text after the closing brace is
-    not accepted) whose ``key`` field is present and not null.
+    A valid line is exactly one JSON object whose ``key`` field is present and
+    not null.
     """
-    malformed = (record.isNull() | record[CORRUPT].isNotNull()
-                 | ~value.rlike(_OPENS_OBJECT) | ~value.rlike(_CLOSES_OBJECT))
-    json_but_not_object = (F.try_parse_json(value).isNotNull()
-                           & ~value.rlike(_OPENS_OBJECT))
-    return (F.when(malformed, F.when(json_but_not_object, F.lit(NOT_OBJECT))
-                   .otherwise(F.lit(NOT_JSON)))
+    other_json = ~value.rlike(_OPENS_OBJECT) & _is_json(value)
+    return (F.when(record.isNull(), F.when(other_json, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
             .when(record[key].isNull(), F.lit(NO_ASIN)))
+
+
+def is_quoted(value: Column, name: str) -> Column:
+    """Whether the line gives the field as a JSON string."""
+    return value.rlike(f'"{name}"\\s*:\\s*"')
+
+
+def string_value(value: Column, record: Column, name: str) -> Column:
+    """The field when it is a JSON string, else null."""
+    text = record[name]
+    return F.when(~text.rlike(_OTHER_TYPE) | is_quoted(value, name), text)

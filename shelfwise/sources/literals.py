@@ -30,6 +30,14 @@ _RESULT = T.StructType([T.StructField("json", T.StringType()),
                         T.StructField("reason", T.StringType())])
 
 
+def _is_unicode(text: str) -> bool:
+    try:
+        text.encode()
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def literal_to_json(line: str | None) -> tuple[str | None, str | None]:
     """(json, None) for a safe dict literal, else (None, reason)."""
     if line is None:
@@ -41,8 +49,10 @@ def literal_to_json(line: str | None) -> tuple[str | None, str | None]:
     if not isinstance(value, dict):
         return None, NOT_DICT
     try:
-        return json.dumps(value, ensure_ascii=False, allow_nan=False), None
-    except (TypeError, ValueError):
+        text = json.dumps(value, ensure_ascii=False, allow_nan=False)
+        # older dumps write a character as two surrogates, which only an escape can hold
+        return (text if _is_unicode(text) else json.dumps(value, allow_nan=False)), None
+    except (TypeError, ValueError, RecursionError):
         return None, NOT_LITERAL
 
 

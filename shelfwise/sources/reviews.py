@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import usable_number, utc_date
-from shelfwise.sources.json_lines import parsed_once, reject_reason, spread_lines, string_fields
+from shelfwise.sources.json_lines import is_quoted, parsed_once, reject_reason, string_fields, string_value
 
 # Top-level review fields the jobs read; everything else in a line is ignored.
 REVIEW_FIELDS = string_fields("asin", "overall", "reviewerID", "unixReviewTime")
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
+#: Seconds since 1970 that a timestamp can hold: years 1 to 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def parse_review_lines(raw: DataFrame) -> DataFrame:
     """One row per raw line with typed fields and ``reject_reason``.
@@ -28,14 +31,15 @@ def parse_review_lines(raw: DataFrame) -> DataFrame:
     reject_reason (null for a valid review).
     """
     rec = parsed_once(F.col("value"), REVIEW_FIELDS)
-    parsed = spread_lines(raw).select("file", "line_no", "ingested_at", "value", rec.alias("_r"))
-    unix_time = F.when(F.col("_r.unixReviewTime").rlike(_INTEGER_TEXT),
-                       F.col("_r.unixReviewTime").try_cast("bigint"))
+    parsed = raw.select("file", "line_no", "ingested_at", "value", rec.alias("_r"))
+    whole = F.when(F.col("_r.unixReviewTime").rlike(_INTEGER_TEXT) & ~is_quoted(F.col("value"), "unixReviewTime"),
+                   F.col("_r.unixReviewTime").try_cast("bigint"))
+    unix_time = F.when(whole.between(_FIRST_SECOND, _LAST_SECOND), whole)
     return parsed.select(
         "file", "line_no", "ingested_at", "value",
         F.col("_r.asin").alias("asin"),
         usable_number(F.col("_r.overall")).alias("overall"),
-        F.col("_r.reviewerID").alias("reviewer_id"),
+        string_value(F.col("value"), F.col("_r"), "reviewerID").alias("reviewer_id"),
         unix_time.alias("unix_time"),
         F.timestamp_seconds(unix_time).alias("review_time"),
         reject_reason(F.col("value"), F.col("_r")).alias("reject_reason"),
@@ -47,22 +51,15 @@ def valid_reviews(raw: DataFrame) -> DataFrame:
     return parse_review_lines(raw).where(F.col("reject_reason").isNull())
 
 
-def rated_reviews(raw: DataFrame) -> DataFrame:
-    """Valid reviews with a usable rating, as (asin, overall)."""
-    return (valid_reviews(raw).where(F.col("overall").isNotNull())
-            .select("asin", "overall"))
-
-
 def review_rejects(raw: DataFrame) -> DataFrame:
     """The quarantine: (file, line_no, reason) for every unusable line."""
     return (parse_review_lines(raw).where(F.col("reject_reason").isNotNull())
             .select("file", "line_no", F.col("reject_reason").alias("reason")))
 
 
-def typed_reviews(raw: DataFrame) -> DataFrame:
-    """Valid reviews with lineage, in the published record layout."""
-    return valid_reviews(raw).select(
-        "file", "line_no", "ingested_at", "asin", "overall", "reviewer_id", "review_time")
+#: The published record layout, without the partition column.
+TYPED_REVIEW = ("file string, line_no bigint, ingested_at timestamp, asin string, overall double, "
+                "reviewer_id string, review_time timestamp")
 
 
 def write_typed_reviews(raw: DataFrame, path: str, rejects_path: str) -> None:
