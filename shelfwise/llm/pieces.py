@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
@@ -178,16 +179,15 @@ def _round_trip(data: bytes):
     model = PieceModel.parse(data)
     decoder = PieceDecoder(model)
 
-    def run(column: pa.Array) -> pa.Array:
-        lists, decoded = [pa.array([], pa.list_(pa.int32()))], []
-        for part in text_slices([pa.record_batch([column], ["text"])]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
             texts = [text or b"" for text in part.column("text").cast(pa.binary()).to_pylist()]
             ids, counts = _encode_slice(data, model, texts)
             offsets = np.concatenate([[0], np.cumsum(counts)])
-            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())))
-            decoded += decoder.decode(ids, counts)
-        return pa.StructArray.from_arrays([pa.concat_arrays(lists), pa.array(decoded, pa.string())],
-                                          names=["ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([
+                *part.columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())),
+                pa.array(decoder.decode(ids, counts), pa.string()),
+            ], names=[*part.schema.names, "ids", "decoded"])
     return run
 
 
@@ -199,6 +199,7 @@ def encode_and_decode(docs: DataFrame, model_file: bytes) -> DataFrame:
     ids and decodes to an empty text.  ``doc`` has the other columns.
     """
     others = [docs[name] for name in docs.columns if name != "text"]
-    coded = F.arrow_udf(_round_trip(model_file), "ids array<int>, decoded string")
-    return (docs.select(F.struct(*others).alias("doc"), "text", coded("text").alias("coded"))
-            .select("doc", "text", "coded.*"))
+    given = docs.select(F.struct(*others).alias("doc"), "text")
+    schema = T.StructType([*given.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded", T.StringType())])
+    return given.mapInArrow(_round_trip(model_file), schema)
