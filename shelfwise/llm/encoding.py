@@ -22,6 +22,9 @@ from shelfwise.llm.hashing import WHITE, separators, words
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1 << 21
 
+#: Words encoded in one call; the library's result for a word is far larger than its ids.
+_AT_ONCE = 4096
+
 
 class WordMemory:
     """Token ids of words by hash, filled by ``encode`` as new words come up."""
@@ -36,13 +39,17 @@ class WordMemory:
 
     def _learn(self, blob: bytes, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         """Add words; ``hashes`` rise and are new."""
-        found = self._encode([blob[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
-        counts = np.fromiter(map(len, found), np.int32, len(found))
-        new = np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum()))
+        counts, new = [], []
+        for low in range(0, len(starts), _AT_ONCE):
+            ranges = zip(starts[low:low + _AT_ONCE].tolist(), ends[low:low + _AT_ONCE].tolist())
+            found = self._encode([blob[a:b].decode() for a, b in ranges])
+            counts.append(np.fromiter(map(len, found), np.int32, len(found)))
+            new.append(np.fromiter(chain.from_iterable(found), np.int32))
+        counts, new = np.concatenate(counts), np.concatenate(new)
         first = (len(self._ids) + np.cumsum(counts) - counts).astype(np.int32)
         at = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, at, hashes)
-        self._places = np.insert(self._places, at, len(self._starts) + np.arange(len(found), dtype=np.int32))
+        self._places = np.insert(self._places, at, len(self._starts) + np.arange(len(counts), dtype=np.int32))
         self._starts, self._counts = np.concatenate([self._starts, first]), np.concatenate([self._counts, counts])
         self._ids = np.concatenate([self._ids, new])
 
