@@ -10,7 +10,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 
 #: Bytes of text that are split into words or hashed at once.
-PIECE = 1 << 20
+PIECE = 1 << 19
 
 _powers: dict[int, np.ndarray] = {}
 

@@ -180,7 +180,7 @@ def _round_trip(data: bytes):
     decoder = PieceDecoder(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=1 << 19):
             texts = [text or b"" for text in part.column("text").cast(pa.binary()).to_pylist()]
             ids, counts = _encode_slice(data, model, texts)
             offsets = np.concatenate([[0], np.cumsum(counts)])

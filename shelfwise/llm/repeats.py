@@ -39,7 +39,7 @@ NO_ID = -(1 << 63)
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 #: Fragments that a task compares at once when groups are small.
-GROUP_ROWS = 8000
+GROUP_ROWS = 4000
 
 #: Fragments of one anchor that one task may hold.
 GROUP_LIMIT = 50_000
