@@ -14,7 +14,11 @@ SLICE_BYTES = 1 << 20
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in order, in slices of at most ``limit`` bytes of text."""
+    """The rows of ``batches`` in order, in slices of at most ``limit`` bytes of text.
+
+    Memory that Arrow no longer uses goes back after each batch, because a
+    worker process outlives its tasks.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(sizes), 0
@@ -23,6 +27,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def joined(column: pa.Array) -> tuple[bytes, np.ndarray]:

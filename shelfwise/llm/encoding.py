@@ -20,7 +20,7 @@ from shelfwise.llm.batches import joined
 from shelfwise.llm.hashing import WHITE, separators, words
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 1 << 21
+REMEMBERED = 1 << 20
 
 #: Words encoded in one call; the library's result for a word is far larger than its ids.
 _AT_ONCE = 4096

@@ -25,6 +25,9 @@ DIMENSIONS = 32
 BUCKETS = 1 << 14
 _ROWS = BUCKETS + 256
 
+#: Bytes of text whose word vectors are held at once; each byte takes about a hundred there.
+_SLICE_BYTES = 1 << 18
+
 #: Labelled documents to learn from, on average; a fixed bound at any corpus size.
 SAMPLE_ROWS = 20_000
 
@@ -45,7 +48,7 @@ def _word_rows(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The summed neighbour vectors of every word row over one partition."""
     index, sums = _index_vectors(), np.zeros((_ROWS, DIMENSIONS), np.float32)
-    for part in text_slices(batches):
+    for part in text_slices(batches, limit=_SLICE_BYTES):
         starts, bucket, ending = _word_rows(joined(part.column("text"))[0])
         for rows in (bucket, ending):
             order = np.argsort(rows[1:-1], kind="stable")
@@ -61,7 +64,7 @@ def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Mean and standard deviation of the word vectors of each text; zeros for a text without words."""
     known = vectors[:BUCKETS].any(axis=1)
     found = []
-    for part in text_slices([pa.record_batch([column], ["text"])]):
+    for part in text_slices([pa.record_batch([column], ["text"])], limit=_SLICE_BYTES):
         blob, stops = joined(part.column("text"))
         starts, bucket, ending = _word_rows(blob)
         last = np.searchsorted(starts, stops)
