@@ -44,9 +44,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut runs through goes as a whole.
     """
-    cut = suffix_dedup.remove_repeated_bytes(docs)
-    return _documents(cut.select("doc", F.arrow_udf(suffix_dedup.whole_characters, "string")("kept").alias("text")),
-                      docs)
+    cut = suffix_dedup.remove_repeated_bytes(docs, whole_characters=True)
+    return _documents(cut.select("doc", F.col("kept").cast("string").alias("text")), docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import joined, text_slices
 from shelfwise.llm.fm_index import FmIndex
-from shelfwise.llm.hashing import NOT_ALPHANUMERIC, mix, word_bounds, words
+from shelfwise.llm.hashing import NOT_ALPHANUMERIC, mix, words
 from shelfwise.llm.repeats import merged
 
 #: Bytes of benchmark text that one search holds; a larger benchmark is searched in blocks.
@@ -95,8 +95,8 @@ def _occurrences(numbers: np.ndarray, ends: np.ndarray, wanted: Phrases) -> list
     return found
 
 
-_FOUND = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())),
-                    ("spans", pa.list_(pa.struct([("begin", pa.int32()), ("stop", pa.int32())])))])
+_SPAN = pa.struct([(name, pa.int32()) for name in ("begin", "stop", "first_byte", "last_byte")])
+_FOUND = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(_SPAN))])
 
 
 def _search(wanted: Phrases):
@@ -104,9 +104,9 @@ def _search(wanted: Phrases):
         rows = []
         for shard in text_slices([pa.record_batch([texts], ["text"])]):
             blob, stops = joined(shard.column("text"))
-            starts, _, hashes = words(np.frombuffer(blob.lower(), np.uint8), NOT_ALPHANUMERIC)
+            starts, word_ends, hashes = words(np.frombuffer(blob.lower(), np.uint8), NOT_ALPHANUMERIC)
             ends = np.searchsorted(starts, stops)
-            firsts = np.concatenate([[0], ends[:-1]])
+            firsts, origins = np.concatenate([[0], ends[:-1]]), np.concatenate([[0], stops[:-1]])
             items: dict[int, set[str]] = defaultdict(set)
             spans: dict[int, list[tuple[int, int]]] = defaultdict(list)
             for places, length, which in _occurrences(_find(wanted.vocabulary, hashes), ends, wanted):
@@ -118,7 +118,10 @@ def _search(wanted: Phrases):
                 ranges = []
                 if doc in spans:
                     begin, stop = merged(*np.array(sorted(spans[doc])).T)
-                    ranges = [{"begin": a, "stop": b} for a, b in zip(begin.tolist(), stop.tolist())]
+                    first_byte = starts[firsts[doc] + begin] - origins[doc]
+                    last_byte = word_ends[firsts[doc] + stop - 1] - origins[doc]
+                    ranges = [{"begin": a, "stop": b, "first_byte": c, "last_byte": d} for a, b, c, d in
+                              zip(begin.tolist(), stop.tolist(), first_byte.tolist(), last_byte.tolist())]
                 rows.append({"n_words": count, "items": sorted(items[doc]) if doc in items else [], "spans": ranges})
         return pa.array(rows, _FOUND)
     return run
@@ -139,8 +142,13 @@ def _blocks(benchmark: DataFrame) -> list[list[tuple[str | None, str]]]:
 
 
 def benchmark_hits(text: Column, benchmark: DataFrame, window: int = 10) -> list[Column]:
-    """One column per block of the benchmark with ``n_words``, ``items`` and ``spans`` of a text."""
-    kind = "n_words long, items array<string>, spans array<struct<begin: int, stop: int>>"
+    """One column per block of the benchmark with ``n_words``, ``items`` and ``spans`` of a text.
+
+    A span has the words from ``begin`` to before ``stop``, which are the bytes
+    from ``first_byte`` to before ``last_byte``.
+    """
+    kind = ("n_words long, items array<string>, "
+            "spans array<struct<begin: int, stop: int, first_byte: int, last_byte: int>>")
     return [F.arrow_udf(_search(phrases(block, window)), kind)(text) for block in _blocks(benchmark)]
 
 
@@ -177,22 +185,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
                         F.array_sort(spans).alias("spans"))
 
 
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    rows = []
-    for text, ranges in zip(texts.to_pylist(), spans.to_pylist()):
-        if text and ranges:
-            data = text.encode()
-            starts, ends = word_bounds(np.frombuffer(data.lower(), np.uint8), NOT_ALPHANUMERIC)
-            begin, stop = merged(*np.array([(r["begin"], r["stop"]) for r in ranges]).T)
-            cuts = [0, *np.stack([starts[begin], ends[stop - 1]], axis=1).ravel().tolist(), len(data)]
-            text = b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode()
-        rows.append(text)
-    return pa.array(rows, pa.string())
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` without the bytes of sorted spans; what stands between touching spans goes too."""
+    data = F.encode(text, "UTF-8")
+    start = F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("at"), F.lit(-1).alias("reach"))
+
+    def cut(done: Column, span: Column) -> Column:
+        between = F.substring(data, done.at + 1, span.first_byte - done.at)
+        return F.struct(F.when(span.begin > done.reach, F.concat(done.kept, between)).otherwise(done.kept).alias("kept"),
+                        F.greatest(done.at, span.last_byte).alias("at"),
+                        F.greatest(done.reach, span.stop).alias("reach"))
+    return F.aggregate(spans, start, cut, lambda done: F.concat(
+        done.kept, F.substring(data, done.at + 1, F.octet_length(data))).cast("string"))
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` with the benchmark passages cut out of the texts; other documents stay as they are."""
     found = find_benchmark_passages(docs, benchmark, window)
-    text = F.arrow_udf(_without, "string")("text", "spans")
+    text = _without(F.col("text"), F.col("spans"))
     return found.select(*[text.alias("text") if name == "text" else F.col("doc")[name].alias(name)
                           for name in docs.columns])

@@ -119,32 +119,33 @@ def _cut(text: bytes, spans: list[dict]) -> dict:
     return {"kept": kept, "n_removed": len(text) - len(kept), "n_spans": len(begin)}
 
 
-def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_bytes(texts: pa.Array, spans: pa.Array, whole_characters: bool = False) -> pa.Array:
     rows = [_cut(text, found) if found else {"kept": text, "n_removed": 0, "n_spans": 0}
             for text, found in zip(texts.to_pylist(), spans.to_pylist())]
+    if whole_characters:
+        for row in rows:
+            row["kept"] = row["kept"].decode(errors="ignore").encode()
     return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, **limits: int) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, gram: int = 200, whole_characters: bool = False,
+                          **limits: int) -> DataFrame:
     """``(doc, n_bytes, kept, n_removed, n_spans)`` for every row of ``docs(doc_id, text, ...)``.
 
     A byte goes if it lies in a string of ``length`` bytes that starts at any
     other place too, in the same document or another; strings never cross
     documents and are judged on the input.  ``kept`` holds the remaining
-    bytes, ``n_spans`` counts the runs removed, and ``doc`` has the other
-    columns as they were.  A null text counts as empty.  Rows with the same id
+    bytes (with ``whole_characters``, without those of characters cut in part),
+    ``n_spans`` counts the runs removed, and ``doc`` has the other columns as
+    they were.  A null text counts as empty.  Rows with the same id
     are separate documents, so an exactly repeated long row loses its text in
     both places.
     """
     found = with_repeated_spans(docs, Units(length, gram, by_words=False), hash_sorted_suffixes,
                                 earlier_only=False, **limits)
     text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
-    cut = F.arrow_udf(_cut_bytes, "kept binary, n_removed long, n_spans long")
+    cut = F.arrow_udf(lambda texts, spans: _cut_bytes(texts, spans, whole_characters),
+                      "kept binary, n_removed long, n_spans long")
     return (found.select("doc", F.octet_length(text).cast("long").alias("n_bytes"),
                          cut(text, "spans").alias("cut"))
             .select("doc", "n_bytes", "cut.*"))
-
-
-def whole_characters(kept: pa.Array) -> pa.Array:
-    """Remaining bytes as text, without characters that were cut in part."""
-    return pa.array([data.decode(errors="ignore") for data in kept.to_pylist()], pa.string())

@@ -51,6 +51,15 @@ def test_hits_equal_direct_search(spark):
             assert row.text == dict((r[0], r[1]) for r in rows)[row.doc_id]
 
 
+def test_only_passages_are_cut(spark):
+    items = spark.createDataFrame([(1, "one two three"), (2, "Four five")], "item_id long, text string")
+    rows = [(1, "É one, two THREE! four-five.\n日本", "s", 1), (2, "one two", "s", 1), (3, None, "s", 1),
+            (4, "one two three 日本 four five", "s", 1), (5, "", "s", 1)]
+    left = remove_benchmark_passages(spark.createDataFrame(rows, SCHEMA), items)
+    assert {row.doc_id: row.text for row in left.collect()} == {
+        1: "É .\n日本", 2: "one two", 3: None, 4: " 日本 ", 5: ""}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words", "s", 1)], SCHEMA)
     none = spark.createDataFrame([], "item_id long, text string")
