@@ -49,23 +49,14 @@ def catalog_load_audit(parsed: DataFrame) -> DataFrame:
 def duplicate_review_lines(reviews: DataFrame) -> DataFrame:
     """Valid review lines whose exact text occurs on more than one row.
 
-    Long lines are not shuffled whole: rows are first grouped by two
-    independent 64-bit hashes and length, only rows whose fingerprint repeats
-    are kept (semi join), and only those are grouped by their exact text.
+    Lines are grouped by their SHA-256 digest, so no text is shuffled.
     """
-    fingerprint = [F.xxhash64("value").alias("_h1"), F.hash("value").alias("_h2"),
-                   F.length("value").alias("_len")]
-    keyed = reviews.select("asin", "file", "line_no", "ingested_at", "value", *fingerprint)
-    repeated = (keyed.groupBy("_h1", "_h2", "_len").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).drop("_n"))
-    suspects = keyed.join(repeated, ["_h1", "_h2", "_len"], "left_semi")
-    first = F.min(F.struct("ingested_at", "file", "line_no"))
-    return (suspects.groupBy("value").agg(
-        F.first("asin").alias("asin"), first.alias("_f"),
+    return (reviews.groupBy(F.sha2("value", 256).alias("digest")).agg(
+        F.min(F.struct("ingested_at", "file", "line_no", "asin")).alias("first"),
         F.count(F.lit(1)).alias("copies"), F.count_distinct("file").alias("files"))
         .where(F.col("copies") > 1)
-        .select("asin", F.col("_f.file").alias("first_file"),
-                F.col("_f.line_no").alias("first_line_no"), "copies", "files"))
+        .select("first.asin", F.col("first.file").alias("first_file"),
+                F.col("first.line_no").alias("first_line_no"), "copies", "files"))
 
 
 def review_lateness(reviews: DataFrame, late_days: int = 30) -> DataFrame:

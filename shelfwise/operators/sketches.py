@@ -24,10 +24,15 @@ HLL_LG_K = 14
 
 
 def distinct_reviewers(reviews: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """(asin, reviewers_est): HyperLogLog estimate of distinct reviewer ids."""
+    """(asin, reviewers_est): HyperLogLog estimate of distinct reviewer ids.
+
+    A sketch filled row by row estimates from its history; the union with
+    itself estimates from its registers alone, which no order of rows changes.
+    """
     named = reviews.where(F.col("reviewer_id").isNotNull())
     sketch = F.hll_sketch_agg(F.col("reviewer_id"), lg_k)
-    return named.groupBy("asin").agg(F.hll_sketch_estimate(sketch).alias("reviewers_est"))
+    return named.groupBy("asin").agg(sketch.alias("sketch")).select(
+        "asin", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("reviewers_est"))
 
 
 def misra_gries(keys: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:

@@ -1,4 +1,4 @@
-"""Publishing jobs: lookup snapshots for recommending, keyed text, catalogue merges."""
+"""Publishing jobs: lookup snapshots for recommending, catalogue merges."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ from shelfwise import tables
 from shelfwise.operators import catalog as cat_ops
 from shelfwise.operators import ratings, upsert
 from shelfwise.plans import inputs
-from shelfwise.session import new_run_dir, shared_dir
-from shelfwise.sources import keyed_text as kt
+from shelfwise.session import shared_dir
 from shelfwise.sources import literals, lookup
 from shelfwise.sources.catalog import parse_catalog_records
 
@@ -50,38 +49,6 @@ def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_catalog_tables(spark, tables_dir, f"{shared_dir(spark).rstrip('/')}/{LOOKUP_FOLDER}")
 
 
-def keyed_text_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the five keyed outputs as text, read them back and join the parsed values."""
-    reviews = inputs.reviews(spark, tables_dir)
-    records = inputs.records(spark, tables_dir)
-    totals = ratings.rating_totals(reviews)
-    base = new_run_dir(spark, "keyed_text")
-    outputs = {
-        "review_count": (ratings.review_count(reviews), kt.count_text(F.col("review_count"))),
-        "average_rating": (ratings.mean_from_totals(totals), kt.double_text(F.col("average_rating"))),
-        "product_scores": (ratings.score_from_totals(totals), kt.double_text(F.col("score"))),
-        "related_products": (cat_ops.related_products(records), kt.list_text(F.col("related"))),
-        "product_metadata": (cat_ops.product_metadata(records),
-                             kt.metadata_text(F.col("asin"), F.col("title"), F.col("imgUrl"))),
-    }
-    for name, (df, text) in outputs.items():
-        kt.write_keyed_text(df, "asin", text, f"{base}/{name}")
-
-    def back(name: str) -> DataFrame:
-        return kt.read_keyed_text(spark, f"{base}/{name}").withColumnRenamed("key", "asin")
-
-    counts = back("review_count").select("asin", F.col("value").cast("bigint").alias("review_count"))
-    means = back("average_rating").select("asin", F.col("value").cast("double").alias("average_rating"))
-    scores = back("product_scores").select("asin", F.col("value").cast("double").alias("score"))
-    related = back("related_products").select("asin", kt.parse_list_text(F.col("value")).alias("related"))
-    meta = back("product_metadata").select("asin", kt.parse_metadata_text(F.col("value")).alias("_m"))
-    meta = meta.select("asin", F.col("_m.title").alias("title"), F.col("_m.imgUrl").alias("imgUrl"))
-    joined = counts
-    for df in (means, scores, related, meta):
-        joined = joined.join(df, "asin", "full")
-    return joined.select("asin", "review_count", "average_rating", "score", "related", "title", "imgUrl")
-
-
 def _dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.load(spark, tables_dir, tables.CATALOG_DUMP)
 

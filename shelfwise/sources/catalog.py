@@ -96,3 +96,9 @@ def typed_catalog(raw: DataFrame) -> DataFrame:
     return valid_records(raw).select(
         "file", "line_no", "dumped_at", "asin", "title", "imUrl",
         F.when(F.col("image_is_list"), F.col("all_images")).alias("image"), "also_bought", "also_viewed", "related_ok", "price")
+
+
+def write_typed_catalog(raw: DataFrame, path: str, rejects_path: str) -> None:
+    """Store the typed records, and the quarantine of unusable lines."""
+    typed_catalog(raw).write.mode("errorifexists").parquet(path)
+    catalog_rejects(raw).write.mode("errorifexists").parquet(rejects_path)
