@@ -12,11 +12,6 @@ def concat_lists(first: Column, second: Column) -> Column:
     return F.concat(F.coalesce(first, empty), F.coalesce(second, empty))
 
 
-def render_id_list(ids: Column) -> Column:
-    """``[a,b,c]`` with no quotes or spaces; an empty list is ``[]``."""
-    return F.concat(F.lit("["), F.array_join(ids, ","), F.lit("]"))
-
-
 def parse_id_list(text: Column) -> Column:
     """Ids between the first ``[`` and the first ``]`` after it, split on commas.
 

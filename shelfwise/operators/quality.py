@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import utc_date
-from shelfwise.operators.catalog import card_qualifies
+from shelfwise.functions.numbers import product_score, two_decimals, utc_date
+from shelfwise.operators.catalog import card_qualifies, per_product
+from shelfwise.operators.ratings import mean_rating, review_stats
 
 
 def review_load_audit(parsed: DataFrame) -> DataFrame:
@@ -72,20 +73,18 @@ def review_lateness(reviews: DataFrame, late_days: int = 30) -> DataFrame:
                 F.max("lag").alias("max_lag_days")))
 
 
-def product_summary(counts: DataFrame, means: DataFrame, scores: DataFrame,
-                    metadata: DataFrame, catalog_ids: DataFrame, related: DataFrame) -> DataFrame:
-    """One row per product known from reviews or the catalogue."""
-    known = counts.select("asin").unionByName(catalog_ids.select("asin")).distinct()
-    out = (known.join(counts, "asin", "left").join(means, "asin", "left")
-           .join(scores, "asin", "left")
-           .join(metadata.select("asin", "title"), "asin", "left")
-           .join(catalog_ids.select("asin", F.lit(True).alias("in_catalog")), "asin", "left")
-           .join(related.select("asin", F.lit(True).alias("has_related")), "asin", "left"))
-    return out.select(
-        "asin", F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
-        "average_rating", "score", "title",
-        F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog"),
-        F.coalesce(F.col("has_related"), F.lit(False)).alias("has_related"))
+def product_summary(reviews: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per product known from reviews or the catalogue: one aggregation of each, and one join."""
+    stats = review_stats(reviews)
+    mean, n = mean_rating(stats), F.col("n")
+    rated = stats.select(
+        "asin", "review_count", F.when(n > 0, two_decimals(mean)).alias("average_rating"),
+        F.when((n > 0) & (mean + n != 0), two_decimals(product_score(mean, n))).alias("score"))
+    listed = per_product(records).select("asin", F.col("_meta.title").alias("title"), F.lit(True).alias("in_catalog"),
+                                         F.col("_rel").isNotNull().alias("has_related"))
+    return rated.join(listed, "asin", "full").select(
+        "asin", F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"), "average_rating", "score",
+        "title", *[F.coalesce(name, F.lit(False)).alias(name) for name in ("in_catalog", "has_related")])
 
 
 def top_scored(scores: DataFrame, metadata: DataFrame, counts: DataFrame, k: int = 100) -> DataFrame:
