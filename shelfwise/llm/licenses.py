@@ -1,50 +1,139 @@
 """Which licence each file is under: notices in its text, else the nearest licence file above it.
 
-A line matches a licence when the TF-IDF vectors of their words have a high
-cosine.  All steps are DataFrame operations.  Only lines that hold a telling
-word of some notice are compared at all; a line without one cannot reach the
-cosine, because the remaining words weigh too little.
+Licences are known by their whole texts (``license_texts``), their standard
+headers and the lines that usually name them.  A text matches when the TF-IDF
+vectors of its words and of the notice have a high cosine; each word counts
+once.  Compared are the whole text of a licence file, and every line and every
+run of passages of any file, joined across line breaks.  All steps are
+DataFrame operations.  Only files that hold a telling word of some notice are
+looked at closely; without one no part can reach the cosine, because the
+remaining words weigh too little.
 """
 
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.working import materialize
 
-#: Lines by which files state their licence, by SPDX identifier.
+#: A notice by which an author keeps all rights.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+
+#: A BSD licence whose clauses are not told.
+SOME_BSD = "LicenseRef-BSD"
+
+#: What the texts of other licences may say too; counts only where no other licence matches, the first before the second.
+VAGUE = [SOME_BSD, RESERVED]
+
+_GNU = ("This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} "
+        "as published by the Free Software Foundation; either version {version} of the License, or (at your option) "
+        "any later version.")
+_NO_WARRANTY = (" This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+                "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more "
+                "details. You should have received a copy of the GNU {name} along with this {work}.")
+_AS_IS = (" Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+          "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+          "for the specific language governing permissions and limitations under the License.")
+_APACHE = (" you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+           "http://www.apache.org/licenses/LICENSE-2.0")
+_ASF = ("Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE "
+        "file distributed with this work for additional information regarding copyright ownership. The ASF licenses this "
+        "file to You under the Apache License, Version 2.0 (the \"License\");")
+
+
+def _gnu(name: str, version: str, work: str = "program") -> list[str]:
+    """The line that names a GNU licence, and its standard header without and with the warranty's part."""
+    words = {"name": name, "version": version, "work": work}
+    return [f"This work is licensed under the GNU {name}, version {version}.", _GNU.format(**words),
+            (_GNU + _NO_WARRANTY).format(**words)]
+
+
+def _creative_commons(code: str, name: str) -> list[str]:
+    return [f"Licensed under CC {code} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 License.",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"{name} 4.0 International", f"Creative Commons {name} 4.0 International Public License"]
+
+
+#: Lines and headers by which files state their licence, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\");" + _APACHE,
+                   "Licensed under the Apache License, Version 2.0 (the \"License\");" + _APACHE + _AS_IS,
+                   _ASF + _APACHE, _ASF + _APACHE + _AS_IS],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "ISC": ["Released under the ISC License."],
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+    SOME_BSD: ["Redistribution and use in source and binary forms, with or without modification, are permitted",
+               "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    RESERVED: ["All rights reserved.", "Proprietary and confidential.",
+               "Unauthorized copying of this file, via any medium, is strictly prohibited."],
 }
 
 #: Names, without extension and in lower case, of files that license their whole directory.
 LICENSE_FILES = ["copying", "licence", "license", "notice"]
 
-#: Least cosine of a line and a notice.
+#: Least cosine of a text and a notice.
 SIMILARITY = 0.8
 
+#: Notices of up to so many passages are looked for inside files; longer texts are compared with whole licence files.
+PASSAGES = 5
+
+#: A line that names a holder of rights; it stands between passages and belongs to none.
+_HOLDER = r"(?im)^[^\p{Alnum}\n]*(?:copyright[^\w\n]*(?:c\b|©|by\b|\d{4})|\(c\)[^\w\n]*\d{4}|©).*$"
+
+_TAG = "SPDX-License-Identifier:"
+_ID = r"\(*[\w.:+-]*[\w+]\)*"
+
+
+def license_texts() -> dict[str, str]:
+    """The whole texts of licences, by SPDX identifier."""
+    return {path.stem: path.read_text("utf-8") for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+
 
 def _terms(text: Column) -> Column:
-    """The distinct words of a line: small letters and digits."""
+    """The distinct words of a text: small letters and digits."""
     return F.array_remove(F.array_distinct(F.split(F.lower(text), "[^a-z0-9]+")), "")
 
 
-def _weights(files: DataFrame, notices: list[tuple[str, int, list[str]]]) -> tuple[dict[str, float], float]:
+def _passages(text: Column) -> Column:
+    """The words of each run of lines; a line without words ends it, such as a bare comment sign."""
+    parts = F.split(F.regexp_replace(text, _HOLDER, ""), "\n[^a-zA-Z0-9\n]*\n")
+    return F.filter(F.transform(parts, _terms), lambda terms: F.size(terms) > 0)
+
+
+def _constant(terms: list[str]) -> Column:
+    return F.split(F.lit(" ".join(terms)), " ")
+
+
+def _is_license_file() -> Column:
+    return F.coalesce(F.lower(F.regexp_extract("path", "([^/.]*)[^/]*$", 1)).isin(LICENSE_FILES), F.lit(False))
+
+
+def _weights(files: DataFrame, notices: list[list[str]]) -> tuple[dict[str, float], float]:
     """Inverse document frequency of every notice's word over all files, and that of a word seen nowhere."""
-    vocabulary = sorted({term for *_, terms in notices for term in terms})
-    known = F.array(*[F.lit(term) for term in vocabulary])
-    per_file = files.select(F.explode(F.array_intersect(_terms("text"), known)).alias("term"))
+    vocabulary = sorted({term for terms in notices for term in terms})
+    per_file = files.select(F.explode(F.array_intersect(_terms("text"), _constant(vocabulary))).alias("term"))
     # one row per notice word, and one for the number of files
     counts = {row.term: row["count"] for row in per_file.groupBy("term").count().collect()}
     total = files.count()
@@ -64,35 +153,85 @@ def _telling(terms: list[str], weight: dict[str, float], similarity: float) -> l
     return ordered
 
 
-def license_lines(files: DataFrame, notices: dict[str, list[str]] | None = None,
-                  similarity: float = SIMILARITY) -> DataFrame:
+def _parts(signal: Column) -> Column:
+    """What is compared of ``(path, text, passages)``, as ``(whole, terms)``.
+
+    That is each line, each run of passages, and all of a licence file.
+    """
+    # of "Copyright (c) 2020 Somebody. All rights reserved." the end is the notice
+    lines = F.split(F.regexp_replace("text", r"(?im)^.*(?:copyright|\(c\)|©).*(?=all rights reserved)", ""), "\n")
+    n = F.size("passages")
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), n), lambda first: F.filter(
+        F.transform(F.sequence(F.lit(1), F.least(F.lit(PASSAGES), n - first + 1)),
+                    lambda length: F.array_distinct(F.flatten(F.slice("passages", first, length)))),
+        lambda terms: F.arrays_overlap(terms, signal))))
+    inside = F.array_distinct(F.concat(
+        F.filter(F.transform(lines, _terms), lambda terms: F.arrays_overlap(terms, signal)), runs))
+    whole = F.when(_is_license_file(), F.array(F.array_distinct(F.flatten("passages")))).otherwise(F.array())
+    as_parts = lambda parts, is_whole: F.transform(
+        parts, lambda terms: F.struct(F.lit(is_whole).alias("whole"), terms.alias("terms")))
+    return F.when(n > 0, F.concat(as_parts(inside, False), as_parts(whole, True)))
+
+
+def _tagged() -> Column:
+    """The licence by a file's SPDX tags, which are taken at their word; several hold together."""
+    tags = F.array_distinct(F.regexp_extract_all(
+        "text", F.lit(rf"{_TAG}[ \t]*({_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_ID})*)"), 1))
+    several = F.transform(tags, lambda tag: F.when(tag.contains(" OR "), F.concat(F.lit("("), tag, F.lit(")"))).otherwise(tag))
+    return F.when(F.size(tags) == 1, tags[0]).when(F.size(tags) > 1, F.array_join(several, " AND "))
+
+
+def license_notices(files: DataFrame, notices: dict[str, list[str]] | None = None,
+                    similarity: float = SIMILARITY) -> DataFrame:
     """``(path, license, score)``: the best-matching licence of each file that states one.
 
-    Ties go to the first identifier in alphabetical order.
+    An SPDX tag counts before all else.  Ties go to the first identifier in
+    alphabetical order.  Given ``notices`` take the place of the known ones.
     """
     spark = files.sparkSession
-    given = [(name, text) for name, texts in (notices or NOTICES).items() for text in texts]
-    listed = spark.createDataFrame(given, "license string, text string").select("license", _terms("text").alias("t"))
-    lines = [(row.license, i, row.t) for i, row in enumerate(listed.collect())]
-    weight, unseen = _weights(files, lines)
-    telling = sorted({term for *_, terms in lines for term in _telling(terms, weight, similarity)})
-    vectors = [(name, i, term, weight[term], math.sqrt(math.fsum(weight[t] ** 2 for t in terms)))
-               for name, i, terms in lines for term in terms]
-    table = spark.createDataFrame(vectors, "license string, notice int, term string, weight double, norm double")
-    signal = F.array(*[F.lit(term) for term in telling])
-    found = (files.select("path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("path", "line_no", _terms("line").alias("terms")).where(F.arrays_overlap("terms", signal)))
-    known = F.create_map(*[x for term, value in weight.items() for x in (F.lit(term), F.lit(value))])
-    squares = F.aggregate("terms", F.lit(0.0), lambda total, term: total + F.pow(
-        F.coalesce(F.try_element_at(known, term), F.lit(unseen)), F.lit(2.0)))
-    # the notices' words are a constant of a few hundred rows
-    scored = (found.select("path", "line_no", F.sqrt(squares).alias("length"), F.explode("terms").alias("term"))
-              .join(F.broadcast(table), "term")
-              .groupBy("path", "line_no", "license", "notice")
-              .agg((F.sum(F.col("weight") * F.col("weight")) / F.first("norm") / F.first("length")).alias("score"))
+    short = [(name, text) for name, texts in (notices or NOTICES).items() for text in texts]
+    long = [] if notices else list(license_texts().items())
+    listed = spark.createDataFrame(short + long, "license string, text string").select(
+        "license", F.array_distinct(F.flatten(_passages(F.col("text")))).alias("terms"), F.size(_passages(F.col("text"))).alias("n"))
+    # (licence, whether it is compared with whole files, words)
+    known = []
+    for i, row in enumerate(listed.collect()):
+        if row.n <= PASSAGES:
+            known.append((row.license, False, row.terms))
+        if i >= len(short):
+            known.append((row.license, True, row.terms))
+    weight, unseen = _weights(files, [terms for *_, terms in known])
+    telling = sorted({term for _, whole, terms in known if not whole for term in _telling(terms, weight, similarity)})
+    signal = _constant(telling)
+    held = {(whole, term): [] for whole in (False, True) for term in weight}
+    for i, (_, whole, terms) in enumerate(known):
+        for term in terms:
+            held[whole, term].append(i)
+    words = spark.createDataFrame([(whole, term, weight[term] ** 2, ids) for (whole, term), ids in held.items()],
+                                  "whole boolean, term string, square double, notices array<int>")
+    norms = spark.createDataFrame([(i, name, math.sqrt(math.fsum(weight[term] ** 2 for term in terms)))
+                                   for i, (name, _, terms) in enumerate(known)], "notice int, license string, norm double")
+    tagged = F.col("text").contains(_TAG)
+    closer = files.select("path", "text").where(F.arrays_overlap(_terms("text"), signal) | _is_license_file() | tagged)
+    parts = (closer.select("path", "text", _passages(F.col("text")).alias("passages"))
+             .select("path", F.monotonically_increasing_id().alias("row"), F.posexplode(_parts(signal)).alias("part", "of"))
+             .select("path", "row", "part", "of.whole", F.explode("of.terms").alias("term")))
+    # the notices' words are a constant of some thousand rows
+    lengths = (parts.join(F.broadcast(words), ["whole", "term"], "left")
+               .groupBy("path", "row", "part")
+               .agg(F.sqrt(F.sum(F.coalesce("square", F.lit(unseen ** 2)))).alias("length"),
+                    F.collect_list(F.when(F.size("notices") > 0, F.struct("square", "notices"))).alias("hits")))
+    scored = (lengths.select("path", "row", "part", "length", F.explode("hits").alias("hit"))
+              .select("path", "row", "part", "length", "hit.square", F.explode("hit.notices").alias("notice"))
+              .groupBy("path", "row", "part", "notice").agg((F.sum("square") / F.first("length")).alias("shared"))
+              .join(F.broadcast(norms), "notice")
+              .select("path", "license", F.round(F.col("shared") / F.col("norm"), 9).alias("score"))
               .where(F.col("score") >= similarity))
-    return (scored.groupBy("path", "license").agg(F.max("score").alias("score"))
-            .groupBy("path").agg(F.min(F.struct((-F.col("score")).alias("away"), "license")).alias("best"))
+    vague = F.array_position(F.array(*[F.lit(name) for name in VAGUE]), F.col("license")).cast("int")
+    stated = scored.select("path", vague.alias("rank"), "license", "score").unionByName(
+        closer.where(tagged).select("path", F.lit(-1).alias("rank"), _tagged().alias("license"), F.lit(1.0).alias("score"))
+        .where("license is not null"))
+    return (stated.groupBy("path").agg(F.min(F.struct("rank", (-F.col("score")).alias("away"), "license")).alias("best"))
             .select("path", "best.license", (-F.col("best.away")).alias("score")))
 
 
@@ -118,7 +257,7 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] | None = None,
     path inherits nothing, and rows with the same path share their notices.
     ``doc`` has the other columns.
     """
-    own = materialize(license_lines(files, notices, similarity), "licenses")
+    own = materialize(license_notices(files, notices, similarity), "licenses")
     name = F.lower(F.regexp_extract("path", "([^/.]*)[^/]*$", 1))
     folders = materialize(
         own.where(name.isin(LICENSE_FILES)).groupBy(_folder(F.col("path")).alias("folder"))

@@ -1,9 +1,10 @@
 """Licence notices and their inheritance, held-out accuracy, and the whole pipeline."""
 
 import random
+import textwrap
 
 import corpus_pipeline
-from shelfwise.llm.licenses import NOTICES, scan_licenses
+from shelfwise.llm.licenses import NOTICES, license_texts, scan_licenses
 from shelfwise.llm.quality import fit_quality, score_quality
 
 FILES = "path string, text string, license string, doc_id long"
@@ -28,6 +29,25 @@ def test_every_notice_finds_its_licence(spark):
         assert row.license == row.doc.license
 
 
+def test_whole_texts_and_wrapped_headers_find_their_licence(spark):
+    # made-up holders; the headers are wrapped and commented as in source files
+    texts = license_texts()
+    gpl = textwrap.fill(NOTICES["GPL-3.0"][2].replace("software;", "software:"), 60)
+    asf = textwrap.fill(NOTICES["Apache-2.0"][4], 70)
+    comment = lambda text: "# A tool.\n#\n" + textwrap.indent("Copyright (C) 2020 A. Nobody\n" + text, "# ", lambda line: True) + "\n\nimport os\n"
+    rows = [(f"{name}/LICENSE", "Copyright (c) 2020 A. Nobody\n\n" + text, name) for name, text in texts.items()]
+    rows += [("h/gpl.py", comment(gpl), "GPL-3.0"), ("h/asf.py", comment(asf), "Apache-2.0"),
+             ("h/mit.py", comment(texts["MIT"]), "MIT"), ("h/bsd2.py", comment(texts["BSD-2-Clause"]), "BSD-2-Clause"),
+             ("h/bsd3.py", comment(texts["BSD-3-Clause"]), "BSD-3-Clause"),
+             ("h/line.txt", " ".join(texts["MIT"].split()), "MIT"),
+             ("h/tag.c", "/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */\nint x;", "GPL-2.0-only WITH Linux-syscall-note"),
+             ("h/tag.html", "<!-- SPDX-License-Identifier: MIT-->", "MIT")]
+    rows += [(f"prose/{i}", "the work of a person and the use of it in this or any other form", None) for i in range(200)]
+    files = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], FILES)
+    got = {row.path: row.license for row in scan_licenses(files).collect()}
+    assert got == {path: name for path, _, name in rows}
+
+
 def test_quality_separates_held_out_texts(spark):
     # made-up prose and made-up junk: shouting and symbols after each word
     rng = random.Random(8)
