@@ -90,8 +90,15 @@ NOTICES = {
                "Unauthorized copying of this file, via any medium, is strictly prohibited."],
 }
 
-#: Names, without extension and in lower case, of files that license their whole directory.
-LICENSE_FILES = ["copying", "licence", "license", "notice"]
+#: A licence file that matches no known licence.
+UNKNOWN = "unknown"
+
+#: Names of files that license their whole directory, such as LICENSE-MIT, COPYING.LESSER or MIT-LICENSE.txt; not license.py.
+LICENSE_FILE = (r"(?i)(?:^|/)(?:[a-z0-9.]+[-_])?(?:copying|(?:un)?licen[cs]e)(?:[-_][^./]*(?:\.\d[^./]*)*)?"
+                r"(?:\.(?:txt|text|md|markdown|rst|adoc|html?|rtf|lesser|lib|mit|apache2?|bsd|isc|mpl|[al]?gpl)(?:[-_]?v?\d[\d.]*)?)*$")
+
+#: A file of this name licenses its directory if it states a licence; many only name authors.
+NOTICE_FILE = r"(?i)(?:^|/)notice(?:[-_.][^/]*)?$"
 
 #: Least cosine of a text and a notice.
 SIMILARITY = 0.8
@@ -127,7 +134,7 @@ def _constant(terms: list[str]) -> Column:
 
 
 def _is_license_file() -> Column:
-    return F.coalesce(F.lower(F.regexp_extract("path", "([^/.]*)[^/]*$", 1)).isin(LICENSE_FILES), F.lit(False))
+    return F.coalesce(F.col("path").rlike(LICENSE_FILE) | F.col("path").rlike(NOTICE_FILE), F.lit(False))
 
 
 def _weights(files: DataFrame, notices: list[list[str]]) -> tuple[dict[str, float], float]:
@@ -251,17 +258,27 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] | None = None,
     """``(doc, path, license, score, licensed_by)`` for every row of ``files(path, text, ...)``.
 
     A file's own notice counts first; ``licensed_by`` is then its own path.
-    Otherwise the file inherits from the licence file in the nearest folder
-    above it, and ``licensed_by`` names that file.  All three are null when
-    neither exists.  Whole texts are read.  A null text states nothing, a null
-    path inherits nothing, and rows with the same path share their notices.
-    ``doc`` has the other columns.
+    Otherwise the file inherits from the licence files in the nearest folder
+    above it that has any, and ``licensed_by`` names the first of them.  If
+    they state several licences, all are listed, and ``score`` is the least.
+    A licence file that matches none is ``unknown``, without a score, and so
+    is what lies below it, unless another one beside it is known.  All three
+    are null when there is neither notice nor licence file.  Whole texts are
+    read.  A null text states nothing, a null path inherits nothing, and rows
+    with the same path share their notices.  ``doc`` has the other columns.
     """
-    own = materialize(license_notices(files, notices, similarity), "licenses")
-    name = F.lower(F.regexp_extract("path", "([^/.]*)[^/]*$", 1))
+    stated = materialize(license_notices(files, notices, similarity), "licenses")
+    unmatched = (files.select("path").where(F.col("path").rlike(LICENSE_FILE)).distinct().join(stated, "path", "left_anti")
+                 .select("path", F.lit(UNKNOWN).alias("license"), F.lit(None).cast("double").alias("score")))
+    own = materialize(stated.unionByName(unmatched), "licenses")
+    is_known = F.col("license") != UNKNOWN
     folders = materialize(
-        own.where(name.isin(LICENSE_FILES)).groupBy(_folder(F.col("path")).alias("folder"))
-        .agg(F.min(F.struct("path", "license", "score")).alias("above")), "licenses")
+        own.where(_is_license_file()).groupBy(_folder(F.col("path")).alias("folder"))
+        .agg(F.coalesce(F.min(F.when(is_known, F.col("path"))), F.min("path")).alias("path"),
+             F.array_join(F.array_sort(F.collect_set(F.when(is_known, F.col("license")))), ", ").alias("known"),
+             F.min("score").alias("score"))
+        .select("folder", F.struct("path", F.when(F.col("known") != "", F.col("known")).otherwise(UNKNOWN).alias("license"),
+                                   "score").alias("above")), "licenses")
     others = [files[c] for c in files.columns if c not in ("path", "text")]
     paths = files.select(F.struct(*others).alias("doc") if others else F.struct(F.lit(None)).alias("doc"), "path")
     below = paths.select(_folder(F.col("path")).alias("within")).distinct()
@@ -270,8 +287,8 @@ def scan_licenses(files: DataFrame, notices: dict[str, list[str]] | None = None,
         .groupBy("within").agg(F.max_by("above", F.length("folder")).alias("above")), "licenses")
     found = (paths.withColumn("within", _folder(F.col("path"))).join(own, "path", "left")
              .join(inherited, "within", "left"))
-    stated = F.col("license").isNotNull()
+    has_own = F.col("license").isNotNull()
     return found.select(
         "doc", "path", F.coalesce("license", "above.license").alias("license"),
-        F.coalesce("score", "above.score").alias("score"),
-        F.when(stated, F.col("path")).otherwise(F.col("above.path")).alias("licensed_by"))
+        F.when(has_own, F.col("score")).otherwise(F.col("above.score")).alias("score"),
+        F.when(has_own, F.col("path")).otherwise(F.col("above.path")).alias("licensed_by"))

@@ -4,7 +4,7 @@ import random
 import textwrap
 
 import corpus_pipeline
-from shelfwise.llm.licenses import NOTICES, license_texts, scan_licenses
+from shelfwise.llm.licenses import NOTICES, RESERVED, license_texts, scan_licenses
 from shelfwise.llm.quality import fit_quality, score_quality
 
 FILES = "path string, text string, license string, doc_id long"
@@ -48,6 +48,24 @@ def test_whole_texts_and_wrapped_headers_find_their_licence(spark):
     assert got == {path: name for path, _, name in rows}
 
 
+def test_nearest_licence_file_counts_whatever_it_says(spark):
+    # made-up terms and holders
+    own_terms = "You may look at this code on Mondays if Nobody Inc. agrees."
+    rows = [("LICENSE", NOTICES["MIT"][0], "MIT", "LICENSE"), ("a.py", "code", "MIT", "LICENSE"),
+            ("vendor/LICENSE.txt", own_terms, "unknown", "vendor/LICENSE.txt"),
+            ("vendor/deep/b.py", "code", "unknown", "vendor/LICENSE.txt"),
+            ("empty/COPYING", None, "unknown", "empty/COPYING"), ("empty/b.py", "code", "unknown", "empty/COPYING"),
+            ("c.py", "# Copyright (c) 2020 Nobody Inc. All rights reserved.\ncode", RESERVED, "c.py"),
+            ("two/LICENSE-APACHE", license_texts()["Apache-2.0"], "Apache-2.0", "two/LICENSE-APACHE"),
+            ("two/LICENSE-MIT", license_texts()["MIT"], "MIT", "two/LICENSE-MIT"),
+            ("two/d.py", "code", "Apache-2.0, MIT", "two/LICENSE-APACHE"),
+            ("names/NOTICE", "Written by A. Nobody", "MIT", "LICENSE"), ("names/license.py", "code", "MIT", "LICENSE"),
+            ("names/e.py", "code", "MIT", "LICENSE")]
+    files = spark.createDataFrame([(path, text, name, i) for i, (path, text, name, _) in enumerate(rows)], FILES)
+    got = {row.path: (row.license, row.licensed_by) for row in scan_licenses(files).collect()}
+    assert got == {path: (name, by) for path, _, name, by in rows}
+
+
 def test_quality_separates_held_out_texts(spark):
     # made-up prose and made-up junk: shouting and symbols after each word
     rng = random.Random(8)
