@@ -12,11 +12,15 @@ from shelfwise.llm import (decontamination, embeddings, pieces, quality, simhash
                            token_counts, token_store)
 from shelfwise.session import new_run_dir
 from shelfwise.tables import load
+from shelfwise.working import materialize
 
 
 #: The id that ends each document in the token store.
 END_ID = 2
 
+#: Characters of a token, to estimate a document's tokens before they are counted.
+CHARS_PER_TOKEN = 4
+
 #: A document is predicted to be good from this probability on.
 GOOD = 0.3
 
@@ -78,17 +82,31 @@ def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token totals by source and language: all documents come in, then those marked toxic are withdrawn."""
+    """Token totals by source and language, of all documents and of those left without the toxic ones.
+
+    Documents come in with an estimate by their length, which the counts then
+    revise; at last those marked toxic are withdrawn.
+    """
     name = "word_bpe_49k.json"
     docs = load(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
     counted = token_counts.with_token_counts(docs, tokenizer_file(name, tokenizer_dir).read_text())
+    counted = materialize(token_counts.with_copy(counted.select(
+        "doc_id", "source", "lang", F.coalesce("tokens", F.lit(0)).alias("tokens"),
+        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), F.md5(F.coalesce("text", F.lit(""))).alias("text_hash"))),
+        "token-totals")
     totals = token_counts.TokenTotals(spark, new_run_dir(spark, "token-totals"), name.removesuffix(".json"))
-    totals.commit(1, counted.drop("text"))
-    toxic = load(spark, tables_dir, "labels").where("toxic = 1")
-    withdrawn = toxic.select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in
-                                         (("source", "string"), ("lang", "string"), ("tokens", "long"))])
-    totals.commit(2, withdrawn)
-    return totals.totals()
+    totals.commit(1, counted.withColumn("tokens", F.ceil(F.col("n_chars") / CHARS_PER_TOKEN)).drop("n_chars"))
+    totals.commit(2, counted.drop("n_chars"))
+    whole = materialize(totals.totals(), "token-totals")
+    toxic = load(spark, tables_dir, "labels").where("toxic = 1").select("doc_id")
+    totals.commit(3, counted.join(toxic, "doc_id", "left_semi").drop("n_chars")
+                  .withColumn("tokens", F.lit(None).cast("long")))
+    none = F.lit(0).cast("long")
+    left = totals.totals().select(*token_counts.GROUP, none.alias("documents"), none.alias("tokens"),
+                                  F.col("documents").alias("documents_left"), F.col("tokens").alias("tokens_left"))
+    both = whole.withColumns({"documents_left": none, "tokens_left": none}).unionByName(left)
+    return both.groupBy(*token_counts.GROUP).agg(*[
+        F.sum(column).alias(column) for column in ("documents", "tokens", "documents_left", "tokens_left")])
 
 
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.batches import text_slices
@@ -22,7 +22,8 @@ from shelfwise.llm.encoding import encode_by_words
 GROUP = ["source", "lang", "tokenizer"]
 
 _TABLES = {
-    "ledger": "doc_id long, tokens long, source string, lang string, tokenizer string, batch long, attempt string",
+    "ledger": "doc_id long, tokens long, source string, lang string, tokenizer string, batch long, attempt string, "
+              "copy string",
     "deltas": "source string, lang string, documents long, tokens long, tokenizer string, batch long, attempt string",
     "commits": "batch long, tokenizer string, attempt string, at timestamp",
 }
@@ -37,6 +38,15 @@ def with_token_counts(docs: DataFrame, definition: str) -> DataFrame:
     return docs.withColumn("tokens", F.arrow_udf(count, "long")("text"))
 
 
+def with_copy(docs: DataFrame) -> DataFrame:
+    """Replace ``text_hash`` by ``copy``, which tells rows apart that share an id or have none.
+
+    It is the hash and, for equal rows, their number.
+    """
+    equal = Window.partitionBy("doc_id", "text_hash").orderBy("source", "lang")
+    return docs.withColumn("copy", F.concat_ws(":", "text_hash", F.row_number().over(equal))).drop("text_hash")
+
+
 class TokenTotals:
     """The stored totals below ``path``; ``tokenizer`` names the version that counts."""
 
@@ -60,7 +70,7 @@ class TokenTotals:
         """The last count of every document from batches before the given one."""
         newest = F.max_by(F.struct("source", "lang", "tokens"), "batch")
         return (self._read("ledger").where((F.col("batch") < before) & (F.col("tokenizer") == self.tokenizer))
-                .groupBy("doc_id").agg(newest.alias("last")).select("doc_id", "last.*"))
+                .groupBy("doc_id", "copy").agg(newest.alias("last")).select("doc_id", "copy", "last.*"))
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Apply ``changes(doc_id, source, lang, tokens)``; null ``tokens`` delete the document.
@@ -70,15 +80,23 @@ class TokenTotals:
         several changes of one document in a batch, the one with most tokens
         counts; a change without an id is left out, and so is the deletion of
         an unknown document.  Null sources and languages are groups of their own.
+        An optional column ``copy`` tells documents apart that share an id or
+        have none; see ``with_copy``.
         """
         attempt = uuid.uuid4().hex
-        latest = (changes.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        if "copy" not in changes.columns:
+            changes = changes.withColumn("copy", F.lit(None).cast("string"))
+        latest = (changes.where("doc_id is not null or copy is not null")
+                  .groupBy(F.col("doc_id").cast("long").alias("doc_id"), "copy")
                   .agg(F.max(F.struct(F.col("tokens").cast("long").alias("tokens"), "source", "lang")).alias("new"))
-                  .select("doc_id", "new.*", F.lit(self.tokenizer).alias("tokenizer"),
+                  .select("doc_id", "copy", "new.*", F.lit(self.tokenizer).alias("tokenizer"),
                           F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")))
         self._append(latest, "ledger")
-        written = self._stored("ledger").where(F.col("attempt") == attempt).select("doc_id", "source", "lang", "tokens")
-        replaced = self._known(batch).join(written.select("doc_id"), "doc_id", "left_semi")
+        written = (self._stored("ledger").where(F.col("attempt") == attempt)
+                   .select("doc_id", "copy", "source", "lang", "tokens"))
+        known, new = self._known(batch).alias("known"), written.select("doc_id", "copy").alias("new")
+        replaced = known.join(new, F.col("known.doc_id").eqNullSafe(F.col("new.doc_id"))
+                              & F.col("known.copy").eqNullSafe(F.col("new.copy")), "left_semi")
         signed = (written.withColumn("sign", F.lit(1))
                   .unionByName(replaced.withColumn("sign", F.lit(-1))).where("tokens is not null"))
         self._append(signed.groupBy("source", "lang")

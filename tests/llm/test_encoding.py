@@ -10,6 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from shelfwise.llm.jobs import token_totals
 from shelfwise.llm.pieces import PieceModel, encode_and_decode
 from shelfwise.llm.token_counts import TokenTotals, with_token_counts
 from shelfwise.llm.token_store import read_token_ids, with_checksum, write_token_ids
@@ -95,3 +96,17 @@ def test_counts_and_empty_tables(spark, docs, folder, tmp_path):
     write_token_ids(none, definition, 2, str(tmp_path / "ids"))
     assert read_token_ids(spark, str(tmp_path / "ids")).collect() == []
     assert encode_and_decode(none, (folder / "piece_bpe_32k.model").read_bytes()).collect() == []
+
+
+def test_totals_hold_every_row_and_what_is_left(spark, folder, tmp_path):
+    # made-up rows: a shared id, rows without one, and equal rows
+    rows = [(1, "a b", "s", "en"), (1, "c", "s", "en"), (None, "d", "s", "en"), (None, "d", "s", "en"),
+            (2, "e f g", "s", None), (3, None, "s", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1, 1), (2, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    whole = Tokenizer.from_file(str(folder / "word_bpe_49k.json"))
+    n = lambda *texts: sum(len(whole.encode(text, add_special_tokens=False).ids) for text in texts)
+    got = {row.lang: tuple(row)[3:] for row in token_totals(spark, str(tmp_path), str(folder)).collect()}
+    assert got == {"en": (5, n("a b", "c", "d", "d"), 3, n("d", "d")), None: (1, n("e f g"), 1, n("e f g"))}
