@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (decontamination, embeddings, pieces, quality, simhash, substring_dedup, suffix_dedup,
+from shelfwise.llm import (decontamination, embeddings, packing, pieces, quality, simhash, substring_dedup, suffix_dedup,
                            token_counts, token_store)
 from shelfwise.session import new_run_dir
 from shelfwise.tables import load
@@ -18,6 +18,9 @@ from shelfwise.working import materialize
 #: The id that ends each document in the token store.
 END_ID = 2
 
+#: Ids of a training sequence.
+SEQUENCE_IDS = 1024
+
 #: Characters of a token, to estimate a document's tokens before they are counted.
 CHARS_PER_TOKEN = 4
 
@@ -128,3 +131,11 @@ def token_id_output(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     definition = tokenizer_file("word_bpe_49k.json", tokenizer_dir).read_text()
     token_store.write_token_ids(_documents(spark, tables_dir), definition, END_ID, path)
     return token_store.with_checksum(token_store.read_token_ids(spark, path)).drop("ids")
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """In which training sequence, and where in it, each piece of each document lies."""
+    definition = tokenizer_file("byte_bpe_50k.json", tokenizer_dir).read_text()
+    cut = packing.cut_into_pieces(_documents(spark, tables_dir), definition, END_ID, SEQUENCE_IDS, with_ids=False)
+    return packing.pack(cut.select("doc.doc_id", "piece", "start", "length", "ids_crc32"), SEQUENCE_IDS).select(
+        "doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset")

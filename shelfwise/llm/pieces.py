@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from shelfwise.llm.batches import text_slices
-from shelfwise.llm.encoding import shared_memory
+from shelfwise.llm.encoding import in_a_row, shared_memory
 from shelfwise.llm.hashing import range_hashes
 
 MARKER = "▁"
@@ -126,14 +126,14 @@ def _verified_encoder(data: bytes, model: PieceModel):
     """Encodes pieces of text that start with a blank, and holds them against the other library."""
     tokenizer, other = model.tokenizer(prefix=False), SentencePieceProcessor(model_proto=data)
 
-    def encode(parts: list[str]) -> list[list[int]]:
+    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         # that library puts the first blank there itself, but not before an empty text
         wanted = other.encode([part[1:] for part in parts], num_threads=1)
         for i, (part, own, ids) in enumerate(zip(parts, found, wanted)):
             if own != ids and part != " ":
                 found[i] = ids
-        return found
+        return in_a_row(found)
     return encode
 
 
