@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 
@@ -12,6 +13,10 @@ BASE = 0x9E3779B97F4A7C15
 #: Bytes of text that are split into words or hashed at once.
 PIECE = 1 << 19
 
+#: Longer ranges of words get a digest: modulo 2^64, some texts of 1,024 bytes have equal
+#: polynomial hashes with every multiplier.
+LONGEST_HASHED = 512
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -52,6 +57,15 @@ class RangeHash:
         return mix(self.raw(start, stop) + mix(length))
 
 
+def _word_hashes(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words of ``part``, of any length."""
+    hashes = RangeHash(part).of(starts, ends)
+    for i in np.flatnonzero(ends - starts > LONGEST_HASHED):
+        digest = blake2b(part[starts[i]:ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = np.frombuffer(digest, np.uint64)[0]
+    return hashes
+
+
 def separators(pattern_bytes: bytes) -> np.ndarray:
     """A table that is true for the given byte values."""
     table = np.zeros(256, dtype=bool)
@@ -103,7 +117,7 @@ def words(blob: np.ndarray, between: np.ndarray,
         if joints:
             cuts = np.flatnonzero(joints[0][part[:-1]] & joints[1][part[1:]]) + 1
             begin, end = np.sort(np.concatenate([begin, cuts])), np.sort(np.concatenate([end, cuts]))
-        hashes.append(RangeHash(part).of(begin, end))
+        hashes.append(_word_hashes(part, begin, end))
         starts.append(begin + low)
         ends.append(end + low)
     return np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
@@ -115,6 +129,6 @@ def range_hashes(blob: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     while low < len(starts):
         high = max(low + 1, int(np.searchsorted(ends, starts[low] + PIECE, side="right")))
         base = starts[low]
-        found.append(RangeHash(blob[base:ends[high - 1]]).of(starts[low:high] - base, ends[low:high] - base))
+        found.append(_word_hashes(blob[base:ends[high - 1]], starts[low:high] - base, ends[low:high] - base))
         low = high
     return np.concatenate(found)
