@@ -16,6 +16,10 @@ from shelfwise.tables import load
 from shelfwise.working import materialize
 
 
+#: Bytes of a string that counts as repeated, and of the grams that anchor it: about 50 short words.
+REPEATED, ANCHORED = 250, 125
+
+
 def _documents(found: DataFrame, like: DataFrame) -> DataFrame:
     """``found(doc, text)`` with the columns of ``like``; the length follows the text."""
     def column(name: str):
@@ -44,7 +48,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A character that a cut runs through goes as a whole.
     """
-    cut = suffix_dedup.remove_repeated_bytes(docs, whole_characters=True)
+    cut = suffix_dedup.remove_repeated_bytes(docs, REPEATED, ANCHORED, whole_characters=True)
     return _documents(cut.select("doc", F.col("kept").cast("string").alias("text")), docs)
 
 
