@@ -79,8 +79,14 @@ def reject_reason(value: Column, record: Column, key: str = "asin") -> Column:
 
 
 def is_quoted(value: Column, name: str) -> Column:
-    """Whether the line gives the field as a JSON string."""
-    return value.rlike(f'"{name}"\\s*:\\s*"')
+    """Whether the line gives its top-level field ``name`` as a JSON string.
+
+    The raw line tells, unless the name stands in it more than once: then one
+    may be nested, and the type comes from the parsed value.
+    """
+    parsed = F.from_json(value, T.StructType([T.StructField(name, T.VariantType())]), STRICT_JSON)
+    return (F.when(F.regexp_count(value, F.lit(f'"{name}"')) == 1, value.rlike(f'"{name}"\\s*:\\s*"'))
+            .otherwise(F.coalesce(F.schema_of_variant(parsed[name]) == "STRING", F.lit(False))))
 
 
 def string_value(value: Column, record: Column, name: str) -> Column:

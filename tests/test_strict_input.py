@@ -50,6 +50,22 @@ def test_catalogue_field_types(spark):
     assert {r.asin for r in cat_ops.product_cards(valid_records(raw)).collect()} == {"B"}
 
 
+def test_nested_fields_do_not_lend_their_type(spark):
+    values = ['{"asin":"A","reviewerID":12,"meta":{"reviewerID":"x"},"unixReviewTime":1400000000}',
+              '{"asin":"B","meta":{"unixReviewTime":"5","reviewerID":7},"reviewerID":"12","unixReviewTime":1400000000}',
+              '{"asin":"C","reviewerID":"y","reviewerID":13,"tags":["reviewerID"]}',
+              '{"asin":"D","meta":[{"reviewerID":3}],"reviewerID":"5","unixReviewTime":"1400000000","unixReviewTime":7}']
+    got = {r.asin: (r.reviewer_id, r.unix_time) for r in valid_reviews(review_lines(spark, values)).collect()}
+    assert got == {"A": (None, 1400000000), "B": ("12", 1400000000), "C": (None, None), "D": ("5", 7)}
+    values = ['{"asin":"A","title":5,"meta":{"title":"x"},"related":{"also_bought":["p"],"related":"q"}}',
+              '{"asin":"B","related":"{}","meta":{"related":{}},"title":"9","salesRank":{"title":1}}',
+              '{"asin":"C","image":["u"],"title":"t","meta":{"image":"v","title":4}}']
+    records = valid_records(catalog_lines(spark, values))
+    got = {r.asin: (r.title, r.related_ok, r.related) for r in records.collect()}
+    assert got == {"A": (None, True, ["p"]), "B": ("9", False, None), "C": ("t", False, None)}
+    assert {r.asin: r.imageURL for r in cat_ops.product_cards(records).collect()} == {"B": "", "C": "u"}
+
+
 def test_huge_ratings_have_a_mean(spark):
     raw = review_lines(spark, ['{"asin":"A","overall":1e308}'] * 2 + ['{"asin":"B","overall":4}'])
     means = {r.asin: r.average_rating for r in ratings.average_rating(valid_reviews(raw)).collect()}
