@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.working import materialize
+from shelfwise.operators.numbering import with_row_number
 
 
 def _plain(table: DataFrame) -> DataFrame:
@@ -60,26 +60,10 @@ def _best_first() -> list[Column]:
     return [F.desc("score"), F.asc("asin")]
 
 
-#: ``monotonically_increasing_id`` holds the row number in this many low bits.
-_ROW_BITS = 33
-
-
 def _rank_all(scored: DataFrame) -> DataFrame:
-    """Adds ``rank`` over all rows, which are sorted in parallel.
-
-    Each partition holds a range of the order and numbers its own rows; the
-    sizes of the partitions before it, one small row each, give the rest.
-    """
-    numbered = materialize(
-        scored.repartitionByRange(*_best_first()).sortWithinPartitions(*_best_first())
-        .withColumn("_place", F.monotonically_increasing_id()), "ranking")
-    part = F.shiftright("_place", _ROW_BITS).alias("_part")
-    sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
-    within = F.col("_place").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (numbered.withColumn("_part", part).join(before, "_part")
-            .withColumn("rank", (F.col("_before") + within + 1).cast("int")))
+    """Adds ``rank`` over all rows, which are sorted in parallel."""
+    ordered = scored.repartitionByRange(*_best_first()).sortWithinPartitions(*_best_first())
+    return with_row_number(ordered, "rank", "ranking").withColumn("rank", F.col("rank").cast("int"))
 
 
 def recommend_batch(related: DataFrame, scores: DataFrame, metadata: DataFrame,

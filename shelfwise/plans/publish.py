@@ -9,9 +9,8 @@ from shelfwise import tables
 from shelfwise.operators import catalog as cat_ops
 from shelfwise.operators import ratings, upsert
 from shelfwise.plans import inputs
-from shelfwise.session import shared_dir
+from shelfwise.session import new_run_dir, shared_dir
 from shelfwise.sources import literals, lookup
-from shelfwise.sources.catalog import parse_catalog_records
 
 LOOKUP_FOLDER = "lookup_tables"
 CATALOG_FOLDER = "merged_catalog"
@@ -63,12 +62,14 @@ def catalog_dump_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return literals.dump_rejects(_dump_lines(spark, tables_dir))
 
 
+def json_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records of the JSON catalogue."""
+    return upsert.as_candidates(inputs.records(spark, tables_dir), "json")
+
+
 def merge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid JSON-catalogue records and converted dump records with an asin."""
-    json_side = upsert.as_candidates(inputs.records(spark, tables_dir), "json")
-    dumped = literals.normalize_dump(_dump_lines(spark, tables_dir)).withColumnRenamed("json", "value")
-    dump_records = parse_catalog_records(dumped).where(F.col("reject_reason").isNull())
-    return json_side.unionByName(upsert.as_candidates(dump_records, "dump"))
+    """The records of both catalogue sources."""
+    return json_candidates(spark, tables_dir).unionByName(upsert.dump_candidates(_dump_lines(spark, tables_dir)))
 
 
 def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,11 +78,16 @@ def merged_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the dump into the catalogue, store the merged table and return it."""
-    base = f"{shared_dir(spark).rstrip('/')}/{CATALOG_FOLDER}"
-    merged = merged_catalog(spark, tables_dir)
-    run_id = lookup.publish_snapshot(spark, base, {"catalog": merged})
-    return upsert.catalogue_view(lookup.read_table(spark, base, "catalog", run_id))
+    """Store the catalogue, merge the dump into the stored table, and return that."""
+    stored = upsert.stored_catalogue(spark, new_run_dir(spark, CATALOG_FOLDER))
+    stored.update("json", 1, {"catalog": json_candidates(spark, tables_dir)})
+    stored.update("dump", 1, {"catalog": upsert.dump_candidates(_dump_lines(spark, tables_dir))})
+    return upsert.catalogue_view(stored.read("catalog"))
+
+
+def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the dump changes in the catalogue: new products, titles, images and related ids."""
+    return upsert.catalogue_changes(merge_candidates(spark, tables_dir), "dump")
 
 
 def refresh_related_products(spark: SparkSession, tables_dir: str) -> DataFrame:

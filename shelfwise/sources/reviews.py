@@ -51,6 +51,20 @@ def valid_reviews(raw: DataFrame) -> DataFrame:
     return parse_review_lines(raw).where(F.col("reject_reason").isNull())
 
 
+def review_texts(raw: DataFrame) -> DataFrame:
+    """``(file, line_no, asin, reviewer_id, text)`` of valid reviews that give reviewer and text as strings.
+
+    Repeated rows of one file and line count once.
+    """
+    fields = string_fields("asin", "reviewerID", "reviewText")
+    parsed = raw.select("file", "line_no", "value", parsed_once(F.col("value"), fields).alias("_r"))
+    read = parsed.where("_r.asin is not null").select(
+        "file", "line_no", F.col("_r.asin").alias("asin"),
+        *[string_value(F.col("value"), F.col("_r"), name).alias(alias)
+          for name, alias in (("reviewerID", "reviewer_id"), ("reviewText", "text"))])
+    return read.where("reviewer_id is not null and text is not null").dropDuplicates(["file", "line_no"])
+
+
 def review_rejects(raw: DataFrame) -> DataFrame:
     """The quarantine: (file, line_no, reason) for every unusable line."""
     return (parse_review_lines(raw).where(F.col("reject_reason").isNotNull())
