@@ -36,6 +36,16 @@ def per_product(records: DataFrame) -> DataFrame:
                                        F.min(card).alias("_card"))
 
 
+def related_of(products: DataFrame) -> DataFrame:
+    """(asin, related) from the choices of ``per_product``."""
+    return products.where("_rel is not null").select("asin", F.col("_rel.related").alias("related"))
+
+
+def metadata_of(products: DataFrame) -> DataFrame:
+    """(asin, title, imgUrl) from the choices of ``per_product``."""
+    return products.select("asin", "_meta.title", "_meta.imgUrl")
+
+
 def chosen_related(records: DataFrame) -> DataFrame:
     """(asin, related, bought_len) of the record each product's list comes from.
 
@@ -51,12 +61,12 @@ def chosen_related(records: DataFrame) -> DataFrame:
 
 def related_products(records: DataFrame) -> DataFrame:
     """(asin, related): also_bought then also_viewed, order and repeats kept."""
-    return chosen_related(records).select("asin", "related")
+    return related_of(per_product(records))
 
 
 def product_metadata(records: DataFrame) -> DataFrame:
     """(asin, title, imgUrl): the smallest (title, imgUrl) pair, null smallest."""
-    return per_product(records).select("asin", "_meta.title", "_meta.imgUrl")
+    return metadata_of(per_product(records))
 
 
 def product_cards(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.numbering import with_row_number
 
 
-def _plain(table: DataFrame) -> DataFrame:
+def plain(table: DataFrame) -> DataFrame:
     """The table without the partitioning of the aggregation that made it.
 
     Adaptive execution splits the hot keys of a join only if both sides are
@@ -39,20 +39,20 @@ def candidates(related: DataFrame, seeds: DataFrame) -> DataFrame:
     ``seeds`` is (request_id, seed); ids match exactly.  ``seeds_listing``
     counts the request's distinct seeds whose list holds the id.
     """
-    matched = seeds.join(_plain(related.withColumnRenamed("asin", "seed")), "seed", "inner")
+    matched = seeds.join(plain(related.withColumnRenamed("asin", "seed")), "seed", "inner")
     listed = matched.select("request_id", F.explode(F.array_distinct("related")).alias("asin"))
     return listed.groupBy("request_id", "asin").agg(F.count(F.lit(1)).alias("seeds_listing"))
 
 
 def attach_scores(ids: DataFrame, scores: DataFrame) -> DataFrame:
     """Adds ``score`` (0.0 for unscored ids), keeping every input row."""
-    return (ids.join(_plain(scores), "asin", "left")
+    return (ids.join(plain(scores), "asin", "left")
             .withColumn("score", F.coalesce(F.col("score"), F.lit(0.0))))
 
 
 def attach_titles(ids: DataFrame, metadata: DataFrame) -> DataFrame:
     """Adds ``title`` ('' for unknown or untitled ids), keeping every input row."""
-    return (ids.join(_plain(metadata.select("asin", "title")), "asin", "left")
+    return (ids.join(plain(metadata.select("asin", "title")), "asin", "left")
             .withColumn("title", F.coalesce(F.col("title"), F.lit(""))))
 
 
@@ -128,10 +128,10 @@ def recommend_all(related: DataFrame, scores: DataFrame) -> DataFrame:
 def two_hop(related: DataFrame, scores: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, rank, asin, hops, score) over ids one or two hops from the seeds."""
     seeds = request_seeds(requests)
-    hop1 = (seeds.join(related.withColumnRenamed("asin", "seed"), "seed", "inner")
+    hop1 = (seeds.join(plain(related.withColumnRenamed("asin", "seed")), "seed", "inner")
             .select("request_id", F.explode("related").alias("asin")).distinct())
-    hop2 = (hop1.withColumnRenamed("asin", "via")
-            .join(related.withColumnRenamed("asin", "via"), "via", "inner")
+    hop2 = (plain(hop1.withColumnRenamed("asin", "via"))
+            .join(plain(related.withColumnRenamed("asin", "via")), "via", "inner")
             .select("request_id", F.explode("related").alias("asin")).distinct())
     reached = (hop1.withColumn("hops", F.lit(1)).unionByName(hop2.withColumn("hops", F.lit(2)))
                .groupBy("request_id", "asin").agg(F.min("hops").alias("hops")))

@@ -11,6 +11,7 @@ from shelfwise.operators import ratings, upsert
 from shelfwise.plans import inputs
 from shelfwise.session import new_run_dir, shared_dir
 from shelfwise.sources import literals, lookup
+from shelfwise.working import materialize
 
 LOOKUP_FOLDER = "lookup_tables"
 CATALOG_FOLDER = "merged_catalog"
@@ -24,11 +25,11 @@ def build_catalog_tables(spark: SparkSession, tables_dir: str, base: str) -> Dat
     also probed with one key lookup.
     """
     reviews = inputs.reviews(spark, tables_dir)
-    records = inputs.records(spark, tables_dir)
+    products = materialize(cat_ops.per_product(inputs.records(spark, tables_dir)), "products")
     frames = {
         "product_scores": ratings.product_scores(reviews),
-        "related_products": cat_ops.related_products(records),
-        "product_metadata": cat_ops.product_metadata(records),
+        "related_products": cat_ops.related_of(products),
+        "product_metadata": cat_ops.metadata_of(products),
     }
     run_id = lookup.publish_snapshot(spark, base, frames)
     counts = []

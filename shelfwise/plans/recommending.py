@@ -74,7 +74,7 @@ def request_candidate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = inputs.seed_requests(spark, tables_dir)
     related = inputs.related(spark, tables_dir)
     seeds = rec.request_seeds(requests)
-    known = seeds.join(related.withColumnRenamed("asin", "seed"), "seed", "inner")
+    known = seeds.join(rec.plain(related.withColumnRenamed("asin", "seed")), "seed", "inner")
     listed = known.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("known_seeds"), F.sum(F.size("related")).alias("listed"))
     cands = (rec.candidates(related, seeds).groupBy("request_id")
@@ -91,10 +91,10 @@ def unknown_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested seed ids with no catalogue record, and whether a close id exists."""
     seeds = rec.request_seeds(inputs.seed_requests(spark, tables_dir))
     known = inputs.records(spark, tables_dir).select("asin").distinct()
-    unknown = seeds.join(known.withColumnRenamed("asin", "seed"), "seed", "left_anti")
+    unknown = rec.plain(seeds).join(rec.plain(known.withColumnRenamed("asin", "seed")), "seed", "left_anti")
     close = known.select(F.col("asin").alias("_norm"), F.lit(True).alias("close_match"))
     normalized = unknown.withColumn("_norm", F.upper(F.trim(F.col("seed"))))
-    return (normalized.join(close, "_norm", "left")
+    return (normalized.join(rec.plain(close), "_norm", "left")
             .select("request_id", F.col("seed").alias("asin"),
                     F.coalesce(F.col("close_match"), F.lit(False)).alias("close_match")))
 

@@ -16,6 +16,7 @@ from shelfwise.functions.lists import concat_lists
 from shelfwise.functions.numbers import usable_number
 from shelfwise.sources.json_lines import (STRICT_JSON, is_quoted, parsed_once, reject_reason, string_fields,
                                           string_value)
+from shelfwise.working import materialize
 
 # Top-level catalogue fields the jobs read.
 CATALOG_FIELDS = string_fields("asin", "title", "imUrl", "image", "price", "related")
@@ -91,14 +92,21 @@ def catalog_rejects(raw: DataFrame) -> DataFrame:
             .select("file", "line_no", F.col("reject_reason").alias("reason")))
 
 
+def _published(records: DataFrame) -> DataFrame:
+    return records.select(
+        "file", "line_no", "dumped_at", "asin", "title", "imUrl",
+        F.when(F.col("image_is_list"), F.col("all_images")).alias("image"), "also_bought", "also_viewed", "related_ok",
+        "price")
+
+
 def typed_catalog(raw: DataFrame) -> DataFrame:
     """Valid records in the published nested layout, with lineage."""
-    return valid_records(raw).select(
-        "file", "line_no", "dumped_at", "asin", "title", "imUrl",
-        F.when(F.col("image_is_list"), F.col("all_images")).alias("image"), "also_bought", "also_viewed", "related_ok", "price")
+    return _published(valid_records(raw))
 
 
 def write_typed_catalog(raw: DataFrame, path: str, rejects_path: str) -> None:
-    """Store the typed records, and the quarantine of unusable lines."""
-    typed_catalog(raw).write.mode("errorifexists").parquet(path)
-    catalog_rejects(raw).write.mode("errorifexists").parquet(rejects_path)
+    """Store the typed records, and the quarantine of unusable lines, from one parse of each line."""
+    parsed = materialize(parse_catalog_records(raw).drop("value", "related"), "parsed_catalog")
+    _published(parsed.where("reject_reason is null")).write.mode("errorifexists").parquet(path)
+    (parsed.where("reject_reason is not null").select("file", "line_no", F.col("reject_reason").alias("reason"))
+     .write.mode("errorifexists").parquet(rejects_path))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import usable_number, utc_date
 from shelfwise.sources.json_lines import is_quoted, parsed_once, reject_reason, string_fields, string_value
+from shelfwise.working import materialize
 
 # Top-level review fields the jobs read; everything else in a line is ignored.
 REVIEW_FIELDS = string_fields("asin", "overall", "reviewerID", "unixReviewTime")
@@ -80,9 +81,9 @@ def write_typed_reviews(raw: DataFrame, path: str, rejects_path: str) -> None:
     """Store typed reviews partitioned by delivery day, and the quarantine.
 
     The delivery day is the UTC day of ``ingested_at``; partitioning by it
-    lets later jobs prune whole days.
+    lets later jobs prune whole days.  Each line is parsed once.
     """
-    parsed = parse_review_lines(raw)
+    parsed = materialize(parse_review_lines(raw).drop("value", "unix_time"), "parsed_reviews")
     (parsed.where(F.col("reject_reason").isNull())
      .select("file", "line_no", "ingested_at", "asin", "overall", "reviewer_id", "review_time",
              utc_date(F.col("ingested_at")).alias("delivery_day"))

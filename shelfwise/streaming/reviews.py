@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.functions.numbers import product_score, two_decimals, utc_date
+from shelfwise.operators.ratings import mean_rating, rating_totals
 from shelfwise.sources.reviews import parse_review_lines
 from shelfwise.streaming import keyed_log
 
@@ -26,10 +27,10 @@ def review_line_stream(spark: SparkSession, source_dir: str, files_per_batch: in
             .parquet(source_dir))
 
 
-def _start(frame: DataFrame, table_dir: str, checkpoint_dir: str, name: str) -> StreamingQuery:
+def _start(frame: DataFrame, table_dir: str, checkpoint_dir: str, name: str, *keys: str) -> StreamingQuery:
     return (frame.writeStream.outputMode("update").queryName(name)
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(lambda batch, batch_id: keyed_log.append_batch(batch, batch_id, table_dir))
+            .foreachBatch(lambda batch, batch_id: keyed_log.append_batch(batch, batch_id, table_dir, list(keys)))
             .trigger(availableNow=True).start())
 
 
@@ -39,7 +40,7 @@ def start_review_counts(spark: SparkSession, source_dir: str, table_dir: str,
     valid = parse_review_lines(review_line_stream(spark, source_dir, files_per_batch)).where(
         F.col("reject_reason").isNull())
     counts = valid.groupBy("asin").agg(F.count(F.lit(1)).alias("review_count"))
-    return _start(counts, table_dir, checkpoint_dir, "review_counts")
+    return _start(counts, table_dir, checkpoint_dir, "review_counts", "asin")
 
 
 def read_review_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -55,11 +56,11 @@ def start_rating_totals(spark: SparkSession, source_dir: str, table_dir: str,
     """
     rated = parse_review_lines(review_line_stream(spark, source_dir, files_per_batch)).where(
         F.col("reject_reason").isNull() & F.col("overall").isNotNull())
-    totals = rated.groupBy("asin").agg(F.count("overall").alias("n"), F.sum("overall").alias("total"))
-    mean = F.col("total") / F.col("n")
+    totals = rating_totals(rated)
+    mean = mean_rating(totals)
     out = totals.select("asin", "n", "total", two_decimals(mean).alias("average_rating"),
                         two_decimals(product_score(mean, F.col("n"))).alias("score"))
-    return _start(out, table_dir, checkpoint_dir, "rating_totals")
+    return _start(out, table_dir, checkpoint_dir, "rating_totals", "asin")
 
 
 def read_average_rating(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def start_monthly_reviews(spark: SparkSession, source_dir: str, table_dir: str,
     month = F.trunc(utc_date(F.col("review_time")), "month")
     monthly = timed.groupBy("asin", month.alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.count("overall").alias("rated"))
-    return _start(monthly, table_dir, checkpoint_dir, "monthly_reviews")
+    return _start(monthly, table_dir, checkpoint_dir, "monthly_reviews", "asin", "month")
 
 
 def read_monthly_reviews(spark: SparkSession, table_dir: str) -> DataFrame:
