@@ -1,14 +1,14 @@
-"""Jobs about the people who review: their next product, their taste, and copied texts."""
+"""Jobs about the people who review: their next product, their taste, and what they write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import copies, evaluation, taste
+from shelfwise.operators import copies, evaluation, keywords, taste
 from shelfwise.plans import inputs
 from shelfwise.session import new_run_dir
-from shelfwise.sources.reviews import review_texts
+from shelfwise.sources.reviews import distinct_texts, review_texts
 
 
 def evaluate_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +53,8 @@ def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def copied_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews by different people with nearly the same text, in groups."""
     return copies.copied_texts(review_texts(inputs.review_lines(spark, tables_dir)))
+
+
+def review_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each product's reviews apart."""
+    return keywords.review_keywords(distinct_texts(inputs.review_lines(spark, tables_dir)))

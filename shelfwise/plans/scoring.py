@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import ratings, sketches
+from shelfwise.functions.numbers import utc_date
+from shelfwise.operators import ratings, shifts, sketches
 from shelfwise.plans import inputs
 from shelfwise.session import shared_dir
 from shelfwise.sources.reviews import valid_reviews
@@ -15,6 +16,9 @@ from shelfwise.sources.reviews import valid_reviews
 # As-of moment used when the caller gives none: the middle of the delivery year.
 DEFAULT_AS_OF = dt.datetime(2014, 7, 1, tzinfo=dt.timezone.utc)
 
+#: Later review times, from the year 2100 on, are taken for errors.
+LAST_REVIEW_SECOND = 4_102_444_800
+
 
 def review_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid review lines per product, unrated and repeated reviews included."""
@@ -56,3 +60,10 @@ def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products with at least 1% of all valid review lines, in one pass."""
     shared_dir(spark)
     return sketches.heavy_products(inputs.reviews(spark, tables_dir))
+
+
+def rating_shifts(spark: SparkSession, tables_dir: str, least: int = 10) -> DataFrame:
+    """The review day that best splits each product's ratings (1 to 5 stars) into an earlier and a later level."""
+    rated = inputs.reviews(spark, tables_dir).where(
+        F.col("overall").between(1, 5) & F.col("unix_time").between(0, LAST_REVIEW_SECOND))
+    return shifts.rating_shifts(rated.select("asin", "overall", utc_date(F.col("review_time")).alias("day")), least)

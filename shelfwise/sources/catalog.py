@@ -87,6 +87,13 @@ def valid_records(raw: DataFrame) -> DataFrame:
     return parse_catalog_records(raw).where(F.col("reject_reason").isNull())
 
 
+def string_ids(raw: DataFrame, length: int) -> DataFrame:
+    """``(asin)``: the distinct ids that valid records give as strings of ``length`` characters."""
+    record = raw.select("value", parsed_once(F.col("value"), string_fields("asin")).alias("_c"))
+    asin = string_value(F.col("value"), F.col("_c"), "asin")
+    return record.select(asin.alias("asin")).where(F.char_length("asin") == length).distinct()
+
+
 def catalog_rejects(raw: DataFrame) -> DataFrame:
     return (parse_catalog_records(raw).where(F.col("reject_reason").isNotNull())
             .select("file", "line_no", F.col("reject_reason").alias("reason")))

@@ -24,18 +24,21 @@ _MANIFEST = "_manifest"
 _MANIFEST_SCHEMA = "run_id string, tables array<string>, published_at timestamp"
 
 
-def write_lookup(df: DataFrame, path: str, key: str = "asin") -> None:
+def write_lookup(df: DataFrame, path: str, key: tuple[str, ...] = ("asin",)) -> None:
     """Write ``df`` range-partitioned and sorted by ``key``."""
-    (df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
+    (df.repartitionByRange(*[F.col(name) for name in key]).sortWithinPartitions(*key)
      .write.mode("errorifexists").parquet(path))
 
 
 def publish_snapshot(spark: SparkSession, base: str, frames: dict[str, DataFrame],
-                     key: str = "asin") -> str:
-    """Write all ``frames`` under a new run and commit it; returns the run id."""
+                     key: str | dict[str, tuple[str, ...]] = "asin") -> str:
+    """Write all ``frames`` under a new run and commit it; returns the run id.
+
+    ``key`` sorts all tables, or names the sorting columns of each.
+    """
     run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     for name, df in frames.items():
-        write_lookup(df, table_location(base, run_id, name), key)
+        write_lookup(df, table_location(base, run_id, name), (key,) if isinstance(key, str) else key[name])
     row = [(run_id, sorted(frames), dt.datetime.now(dt.timezone.utc))]
     spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
         f"{base.rstrip('/')}/{_MANIFEST}")

@@ -66,6 +66,15 @@ def review_texts(raw: DataFrame) -> DataFrame:
     return read.where("reviewer_id is not null and text is not null").dropDuplicates(["file", "line_no"])
 
 
+def distinct_texts(raw: DataFrame) -> DataFrame:
+    """``(asin, text)`` of valid reviews that give a text as a string; equal lines count once."""
+    parsed = raw.select("value", parsed_once(F.col("value"), string_fields("asin", "reviewText")).alias("_r"))
+    text = string_value(F.col("value"), F.col("_r"), "reviewText")
+    return (parsed.where("_r.asin is not null")
+            .select(F.col("_r.asin").alias("asin"), text.alias("text"), F.sha2("value", 256).alias("line"))
+            .where("text is not null").dropDuplicates(["line"]).drop("line"))
+
+
 def review_rejects(raw: DataFrame) -> DataFrame:
     """The quarantine: (file, line_no, reason) for every unusable line."""
     return (parse_review_lines(raw).where(F.col("reject_reason").isNotNull())
