@@ -38,7 +38,7 @@ class WordMemory:
     """Token ids of words by hash, filled by ``encode`` as new words come up."""
 
     def __init__(self, encode: Encoder):
-        self._encode = encode
+        self.encoder = encode
         self._forget()
 
     def _forget(self) -> None:
@@ -50,7 +50,7 @@ class WordMemory:
         counts, new = [], []
         for low in range(0, len(starts), _AT_ONCE):
             ranges = zip(starts[low:low + _AT_ONCE].tolist(), ends[low:low + _AT_ONCE].tolist())
-            found = self._encode([blob[a:b].decode() for a, b in ranges])
+            found = self.encoder([blob[a:b].decode() for a, b in ranges])
             counts.append(found[0])
             new.append(found[1])
         counts, new = np.concatenate(counts), np.concatenate(new)

@@ -113,11 +113,12 @@ def token_totals(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 
 
 def sentencepiece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's piece ids, and whether they decode to its text again."""
+    """Each document's piece ids, whether they decode to its text again, and where another library's ids differ."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir).read_bytes()
     coded = pieces.encode_and_decode(_documents(spark, tables_dir), model)
     return coded.select("doc.doc_id", F.size("ids").alias("n_tokens"), "ids",
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+                        F.col("differing").alias("n_differing"))
 
 
 def embedding_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

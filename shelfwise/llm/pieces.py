@@ -122,23 +122,27 @@ class PieceModel:
         return built
 
 
-def _verified_encoder(data: bytes, model: PieceModel):
+class _VerifiedEncoder:
     """Encodes pieces of text that start with a blank, and holds them against the other library."""
-    tokenizer, other = model.tokenizer(prefix=False), SentencePieceProcessor(model_proto=data)
 
-    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    def __init__(self, data: bytes, model: PieceModel):
+        self._tokenizer, self._other = model.tokenizer(prefix=False), SentencePieceProcessor(model_proto=data)
+        #: hashes of the pieces that the two encode differently
+        self.differing = np.zeros(0, np.uint64)
+
+    def __call__(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
         # that library puts the first blank there itself, but not before an empty text
-        wanted = other.encode([part[1:] for part in parts], num_threads=1)
-        for i, (part, own, ids) in enumerate(zip(parts, found, wanted)):
+        wanted = self._other.encode([part[1:] for part in parts], num_threads=1)
+        for part, own, ids in zip(parts, found, wanted):
             if own != ids and part != " ":
-                found[i] = ids
+                blob = np.frombuffer(part.encode(), np.uint8)
+                self.differing = np.union1d(self.differing, range_hashes(blob, np.array([0]), np.array([len(blob)])))
         return in_a_row(found)
-    return encode
 
 
-def _encode_slice(data: bytes, model: PieceModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in a row, and how many each has."""
+def _encode_slice(data: bytes, model: PieceModel, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, how many each has, and how many of its pieces the other library encodes differently."""
     prefixed = [b" " + text if text else b"" for text in texts]
     blob = np.frombuffer(b"".join(prefixed), np.uint8)
     stops = np.cumsum([len(text) for text in prefixed])
@@ -149,10 +153,14 @@ def _encode_slice(data: bytes, model: PieceModel, texts: list[bytes]) -> tuple[n
     first[np.concatenate([[0], stops])] = True
     starts = np.flatnonzero(first)
     starts, ends = starts[:-1], starts[1:]
-    memory = shared_memory(("pieces", data), lambda: _verified_encoder(data, model))
-    ids, counts = memory.encode(blob.tobytes(), starts, ends, range_hashes(blob, starts, ends))
-    reached = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, stops)]
-    return ids, np.diff(np.concatenate([[0], reached]))
+    memory = shared_memory(("pieces", data), lambda: _VerifiedEncoder(data, model))
+    hashes = range_hashes(blob, starts, ends)
+    ids, counts = memory.encode(blob.tobytes(), starts, ends, hashes)
+    last = np.searchsorted(starts, stops)
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], values]).cumsum()[last], prepend=0)
+    return ids, per_text(counts), per_text(np.isin(hashes, memory.encoder.differing))
 
 
 class PieceDecoder:
@@ -182,24 +190,24 @@ def _round_trip(data: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=1 << 19):
             texts = [text or b"" for text in part.column("text").cast(pa.binary()).to_pylist()]
-            ids, counts = _encode_slice(data, model, texts)
+            ids, counts, differing = _encode_slice(data, model, texts)
             offsets = np.concatenate([[0], np.cumsum(counts)])
             yield pa.RecordBatch.from_arrays([
                 *part.columns, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())),
-                pa.array(decoder.decode(ids, counts), pa.string()),
-            ], names=[*part.schema.names, "ids", "decoded"])
+                pa.array(decoder.decode(ids, counts), pa.string()), pa.array(differing, pa.int32()),
+            ], names=[*part.schema.names, "ids", "decoded", "differing"])
     return run
 
 
 def encode_and_decode(docs: DataFrame, model_file: bytes) -> DataFrame:
-    """``(doc, text, ids, decoded)`` for every row of ``docs(text, ...)``.
+    """``(doc, text, ids, decoded, differing)`` for every row of ``docs(text, ...)``.
 
-    ``ids`` are those of the ``sentencepiece`` library for the whole text and
-    ``decoded`` is the text made from them again.  A null or empty text has no
+    ``decoded`` is the text made from ``ids`` again, and ``differing`` counts
+    the pieces of text that the ``sentencepiece`` library encodes otherwise.  A null or empty text has no
     ids and decodes to an empty text.  ``doc`` has the other columns.
     """
     others = [docs[name] for name in docs.columns if name != "text"]
     given = docs.select(F.struct(*others).alias("doc"), "text")
     schema = T.StructType([*given.schema.fields, T.StructField("ids", T.ArrayType(T.IntegerType())),
-                           T.StructField("decoded", T.StringType())])
+                           T.StructField("decoded", T.StringType()), T.StructField("differing", T.IntegerType())])
     return given.mapInArrow(_round_trip(model_file), schema)

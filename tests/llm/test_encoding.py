@@ -1,6 +1,7 @@
 """Encoding by distinct words, the token store, and SentencePiece parity on small made-up texts."""
 
 import os
+import struct
 import zlib
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from shelfwise.llm import pieces
 from shelfwise.llm.jobs import token_totals
 from shelfwise.llm.pieces import PieceModel, encode_and_decode
 from shelfwise.llm.token_counts import TokenTotals, with_token_counts
@@ -60,6 +62,7 @@ def test_pieces_equal_the_other_library(docs, folder):
     other = SentencePieceProcessor(model_proto=data)
     for row in encode_and_decode(docs, data).collect():
         assert row.ids == other.encode(row.text or "")
+        assert row.differing == 0
         assert row.decoded == other.decode(row.ids) == (row.text or "").replace("▁", " ")
         assert row.doc.ids in ("i", None)
 
@@ -71,6 +74,56 @@ def test_rebuilt_tokenizer_encodes_whole_texts_alike(folder):
     assert [x.ids for x in rebuilt.encode_batch(texts)] == SentencePieceProcessor(model_proto=data).encode(texts)
 
 
+def _message(*fields: tuple[int, int | float | bytes]) -> bytes:
+    """A protocol-buffer message of fields that are shorter than 128 bytes or numbers below 128."""
+    parts = []
+    for number, value in fields:
+        kind, content = ((5, struct.pack("<f", value)) if isinstance(value, float) else
+                         (0, bytes([value])) if isinstance(value, int) else (2, bytes([len(value)]) + value))
+        key = number << 3 | kind
+        parts.append((bytes([key]) if key < 128 else bytes([key & 127 | 128, key >> 7])) + content)
+    return b"".join(parts)
+
+
+@pytest.fixture(scope="module")
+def unigram_model():
+    """A unigram model of a few pieces, made up for the test."""
+    scores = {"▁": -3.0, "▁the": -1.5, "▁th": -2.5, "e": -2.0, "re": -2.2, "▁there": -6.5, "a": -2.1, "t": -2.3, "at": -2.4,
+              "h": -3.1, "r": -3.2}
+    pieces = [_message((1, b"<unk>"), (2, 0.0), (3, 2)), _message((1, b"<s>"), (2, 0.0), (3, 3)),
+              _message((1, b"</s>"), (2, 0.0), (3, 3))]
+    pieces += [_message((1, b"<0x%02X>" % byte), (2, 0.0), (3, 6)) for byte in range(256)]
+    pieces += [_message((1, piece.encode()), (2, score)) for piece, score in scores.items()]
+    return _message(*[(1, piece) for piece in pieces], (2, _message((3, 1), (35, 1))),
+                    (3, _message((1, b"identity"), (3, 1), (4, 0), (5, 1))))
+
+
+def test_unigram_pieces_take_the_best_total_score(spark, unigram_model):
+    texts = ["there", "the  rate", "that tree", "", None, "zebra é", " at "]
+    other = SentencePieceProcessor(model_proto=unigram_model)
+    assert other.encode("there", out_type=str) == ["▁the", "re"]
+    rows = encode_and_decode(spark.createDataFrame([(text,) for text in texts], "text string"), unigram_model).collect()
+    assert [(row.ids, row.decoded, row.differing) for row in rows] == [
+        (other.encode(text or ""), text or "", 0) for text in texts]
+
+
+def test_pieces_that_the_other_library_encodes_otherwise_are_counted(spark, unigram_model, monkeypatch):
+    class Other:
+        def __init__(self, model_proto):
+            pass
+
+        def encode(self, parts, num_threads):
+            return [[1] if part == "tree" else own.ids for part, own in zip(parts, rebuilt.encode_batch(parts))]
+
+    rebuilt = PieceModel.parse(unigram_model).tokenizer()
+    want = rebuilt.encode("tree").ids
+    monkeypatch.setattr(pieces, "SentencePieceProcessor", Other)
+    ids, counts, differing = pieces._encode_slice(unigram_model, PieceModel.parse(unigram_model), [
+        b"tree at tree", b"", b"at the", b"tree"])
+    assert counts[1] == 0 and list(differing) == [2, 0, 0, 1]
+    assert list(ids[-len(want):]) == want
+
+
 def test_totals_follow_changes_and_repeated_commits(spark, folder, tmp_path):
     store = TokenTotals(spark, str(tmp_path), "v1")
     kind = "doc_id long, source string, lang string, tokens long"
