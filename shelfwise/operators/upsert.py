@@ -34,9 +34,14 @@ def as_candidates(records: DataFrame, source: str) -> DataFrame:
                           "title", "imUrl", "related_ok", "related")
 
 
+def dump_records(lines: DataFrame) -> DataFrame:
+    """The parsed records with an asin of a dump of Python literals."""
+    return valid_records(literals.normalize_dump(lines).withColumnRenamed("json", "value"))
+
+
 def dump_candidates(lines: DataFrame) -> DataFrame:
-    """The records with an asin of a dump of Python literals."""
-    return as_candidates(valid_records(literals.normalize_dump(lines).withColumnRenamed("json", "value")), "dump")
+    """The same in the candidate layout."""
+    return as_candidates(dump_records(lines), "dump")
 
 
 def latest_per_product(candidates: DataFrame) -> DataFrame:

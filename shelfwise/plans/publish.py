@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import tables
 from shelfwise.operators import catalog as cat_ops
-from shelfwise.operators import ratings, upsert
+from shelfwise.operators import history, ratings, upsert
 from shelfwise.plans import inputs
 from shelfwise.session import new_run_dir, shared_dir
 from shelfwise.sources import literals, lookup
@@ -91,6 +91,14 @@ def catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert.catalogue_changes(merge_candidates(spark, tables_dir), "dump")
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the listings of both catalogue sources, and return each product's versions with their periods."""
+    stored = history.stored_history(spark, new_run_dir(spark, "listing_history"))
+    history.load(stored, "json", inputs.records(spark, tables_dir))
+    history.load(stored, "dump", upsert.dump_records(_dump_lines(spark, tables_dir)))
+    return history.versions(stored.read("moments"))
+
+
 def refresh_related_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Related lists from each product's latest record, stored as a lookup table."""
     base = f"{shared_dir(spark).rstrip('/')}/{RELATED_FOLDER}"
