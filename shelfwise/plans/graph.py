@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat_ops
-from shelfwise.operators import graph
+from shelfwise.operators import communities, graph
 from shelfwise.plans import inputs
-from shelfwise.session import shared_dir
+from shelfwise.session import new_run_dir, shared_dir
 
 
 def related_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +48,12 @@ def related_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of the directed related graph (damping 0.85)."""
     shared_dir(spark)
     return graph.pagerank(inputs.related(spark, tables_dir))
+
+
+def product_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of products that belong together; their number and quality are stored beside the result."""
+    run = new_run_dir(spark, "communities")
+    inputs.related(spark, tables_dir).write.parquet(f"{run}/related")
+    found, report = communities.product_communities(spark.read.parquet(f"{run}/related"))
+    report.write.json(f"{run}/report")
+    return found

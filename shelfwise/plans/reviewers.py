@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import copies, evaluation, keywords, taste
+from shelfwise.operators import copies, evaluation, keywords, personal, stars, taste
 from shelfwise.plans import inputs
 from shelfwise.session import new_run_dir
-from shelfwise.sources.reviews import distinct_texts, review_texts
+from shelfwise.sources.reviews import distinct_texts, opinions, review_texts
 
 
 def evaluate_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +50,37 @@ def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted
 
 
+def personal_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each reviewer that suit their taste and that they have not reviewed yet."""
+    run = new_run_dir(spark, "personal")
+    (inputs.reviews(spark, tables_dir).where("reviewer_id is not null").groupBy("reviewer_id", "asin")
+     .agg(F.avg(F.when(F.col("overall").between(taste.LOWEST, taste.HIGHEST), F.col("overall"))).alias("rating"))
+     .write.parquet(f"{run}/reviewed"))
+    reviewed = spark.read.parquet(f"{run}/reviewed")
+    model = taste.learn_taste(reviewed.where("rating is not null"))
+    if model is None:
+        return spark.createDataFrame([], "reviewer_id string, rank int, asin string, predicted double")
+    return personal.recommend_by_taste(model, reviewed)
+
+
+def rate_unrated_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stars that the words of each review without a usable rating let expect.
+
+    The learned model is stored, and with it its error beside that of the mean rating.
+    """
+    run = new_run_dir(spark, "stars")
+    opinions(inputs.review_lines(spark, tables_dir)).write.parquet(f"{run}/opinions")
+    given = spark.read.parquet(f"{run}/opinions")
+    model, error = stars.learn_stars(given.where(F.col("rating").between(taste.LOWEST, taste.HIGHEST)))
+    if model is None:
+        return spark.createDataFrame([], "file string, line_no bigint, asin string, predicted double")
+    model.save(f"{run}/model")
+    if error is not None:
+        error.write.json(f"{run}/error")
+    return stars.StarModel.load(spark, f"{run}/model").predict(given.where("rating is null")).select(
+        "file", "line_no", "asin", "predicted")
+
+
 def copied_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews by different people with nearly the same text, in groups."""
     return copies.copied_texts(review_texts(inputs.review_lines(spark, tables_dir)))

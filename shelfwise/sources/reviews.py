@@ -75,6 +75,19 @@ def distinct_texts(raw: DataFrame) -> DataFrame:
             .where("text is not null").dropDuplicates(["line"]).drop("line"))
 
 
+def opinions(raw: DataFrame) -> DataFrame:
+    """``(file, line_no, asin, text, rating)`` of valid reviews that give a text as a string, repeated rows included.
+
+    ``rating`` is null without a usable one.
+    """
+    fields = string_fields("asin", "overall", "reviewText")
+    parsed = raw.select("file", "line_no", "value", parsed_once(F.col("value"), fields).alias("_r"))
+    return parsed.where("_r.asin is not null").select(
+        "file", "line_no", F.col("_r.asin").alias("asin"),
+        string_value(F.col("value"), F.col("_r"), "reviewText").alias("text"),
+        usable_number(F.col("_r.overall")).alias("rating")).where("text is not null")
+
+
 def review_rejects(raw: DataFrame) -> DataFrame:
     """The quarantine: (file, line_no, reason) for every unusable line."""
     return (parse_review_lines(raw).where(F.col("reject_reason").isNotNull())
