@@ -19,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.working import materialize
@@ -29,10 +29,15 @@ _VERSION = "version long, feeds map<string, long>, runs map<string, array<string
 
 @dataclass(frozen=True)
 class Table:
-    """The columns of a stored table, and how rows of one key become one row."""
+    """The columns of a stored table, and how rows of one key become one row.
+
+    A table that is only ever replaced by buckets needs no ``combine``.  ``key``
+    stands where the table has another key than the tables beside it.
+    """
 
     schema: str
-    combine: Callable[[DataFrame, list[str]], DataFrame]
+    combine: Callable[[DataFrame, list[str]], DataFrame] | None = None
+    key: str | None = None
 
 
 class BucketedTables:
@@ -65,10 +70,43 @@ class BucketedTables:
         reader = self.spark.read.schema(self.tables[name].schema)
         return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.tables[name].schema)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows of a table, or of some of its buckets."""
         runs = self._current()[2][name]
-        return self._stored(name, runs, list(range(len(runs))))
+        return self._stored(name, runs, list(range(len(runs))) if buckets is None else buckets)
+
+    def bucket(self, name: str) -> Column:
+        """The bucket that a row of the table belongs to."""
+        count = len(self._current()[2][name])
+        return F.pmod(F.xxhash64(self.tables[name].key or self.key), F.lit(count)).cast("int").alias("bucket")
+
+    def _commit(self, version: int, feeds: dict[str, int], runs: dict[str, list[str | None]]) -> None:
+        self.spark.createDataFrame([(version, feeds, runs)], _VERSION).coalesce(1).write.mode("append").json(
+            f"{self.base}/versions")
+
+    def replace(self, feed: str, number: int, contents: dict[str, tuple[DataFrame, list[int] | None]]) -> list[str]:
+        """Put rows in place of all that the buckets named beside them hold, or the whole table.
+
+        Returns the folders that the new version does not read any more.  A key
+        with very many rows is written by several tasks.
+        """
+        version, feeds, runs = self._current()
+        if feeds.get(feed, number - 1) >= number:
+            return []
+        run, dropped = f"run-{uuid.uuid4().hex}", []
+        for name, (rows, buckets) in contents.items():
+            path, held = f"{self.base}/{run}/{name}", list(runs[name])
+            (rows.select("*", self.bucket(name)).hint("rebalance", "bucket").write.mode("errorifexists")
+             .partitionBy("bucket").parquet(path))
+            written = self.spark.read.schema(f"{self.tables[name].schema}, bucket int").parquet(path)
+            filled = {row.bucket for row in written.select("bucket").distinct().collect()}  # at most all buckets
+            for number_ in range(len(held)) if buckets is None else buckets:
+                if held[number_]:
+                    dropped.append(f"{self.base}/{held[number_]}/{name}/bucket={number_}")
+                held[number_] = run if number_ in filled else None
+            runs[name] = held
+        self._commit(version + 1, {**feeds, feed: number}, runs)
+        return dropped
 
     def update(self, feed: str, number: int, changes: dict[str, DataFrame]) -> dict[str, int]:
         """Merge ``changes`` into their tables; returns how many buckets of each were rewritten."""
@@ -92,8 +130,7 @@ class BucketedTables:
             for number_ in touched:
                 held[number_] = run
             runs[name] = held
-        row = (version + 1, {**feeds, feed: number}, runs)
-        self.spark.createDataFrame([row], _VERSION).coalesce(1).write.mode("append").json(f"{self.base}/versions")
+        self._commit(version + 1, {**feeds, feed: number}, runs)
         return rewritten
 
 
