@@ -5,11 +5,13 @@ import math
 import random
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 from edge_rows import review_lines
 from shelfwise.operators import taste
 from shelfwise.operators.copies import copied_texts
 from shelfwise.plans import reviewers
+from shelfwise.session import shared_dir
 from shelfwise.sources.reviews import review_texts
 
 
@@ -101,6 +103,20 @@ def test_copied_texts_against_all_pairs(spark):
     assert copied_texts(frame.limit(0)).collect() == []
 
 
+def test_long_texts_take_little_room_while_compared(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["good", "bad", "toy", "the"]) for _ in range(1000)) for _ in range(300)]
+    frame = spark.createDataFrame([("f", i, "A", f"r{i}", text) for i, text in enumerate(texts)],
+                                  "file string, line_no bigint, asin string, reviewer_id string, text string")
+    stored = Path(shared_dir(spark).removeprefix("file://"), "copies")
+
+    def room():
+        return sum(path.stat().st_size for path in stored.rglob("*.parquet"))
+    before = room()
+    assert copied_texts(frame).collect() == []
+    assert room() - before < 4 * 1000 * len(texts)  # half of a 64-bit number for each word
+
+
 def test_copied_reviews_of_the_given_table(spark, small):
     stored = review_texts(spark.read.parquet(f"{small}/review_json.parquet")).collect()
     rows = {(row.file, row.line_no): (row.reviewer_id, row.text) for row in stored if len(row.text) < 3000}
