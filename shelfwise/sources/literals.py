@@ -3,7 +3,7 @@
 The dump holds one Python dict literal per line (single quotes, ``u''``
 prefixes, ``\\x``/``\\u`` escapes, ``None``/``True``/``False``, tuples).  No
 Spark reader understands that syntax, so each line goes through
-``ast.literal_eval`` in an Arrow-batched pandas UDF; nothing is ever
+``ast.literal_eval`` in an Arrow UDF; nothing is ever
 evaluated.  Gzip dumps are not splittable, so callers should repartition
 the lines before converting.
 """
@@ -14,7 +14,7 @@ import ast
 import json
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NOT_LITERAL = "not_literal"
 NOT_DICT = "not_dict"
 
+#: Lines that are Python objects at the same time.
+LINES_AT_ONCE = 500
+
 _RESULT = T.StructType([T.StructField("json", T.StringType()),
                         T.StructField("reason", T.StringType())])
 
@@ -56,15 +59,21 @@ def literal_to_json(line: str | None) -> tuple[str | None, str | None]:
         return None, NOT_LITERAL
 
 
-@F.pandas_udf(_RESULT)
-def _convert(lines: pd.Series) -> pd.DataFrame:
-    pairs = [literal_to_json(v) for v in lines]
-    return pd.DataFrame(pairs, columns=["json", "reason"])
+def _convert(lines: pa.Array) -> pa.Array:
+    """``(json, reason)`` of each line, a few lines at a time so that memory holds few of them as Python objects."""
+    chunks = []
+    for start in range(0, len(lines), LINES_AT_ONCE):
+        found = [literal_to_json(line) for line in lines.slice(start, LINES_AT_ONCE).to_pylist()]
+        chunks.append(pa.StructArray.from_arrays(
+            [pa.array([pair[part] for pair in found], pa.string()) for part in (0, 1)], _RESULT.names))
+    return pa.concat_arrays(chunks) if chunks else pa.array([], pa.struct([(name, pa.string()) for name in _RESULT.names]))
 
 
 def convert_dump_lines(raw: DataFrame) -> DataFrame:
     """Adds ``json`` (strict JSON text or null) and ``reason`` (why dropped)."""
-    converted = raw.withColumn("_conv", _convert(F.col("value")))
+    # so marked, it runs once a line and not again for each filter on its result
+    convert = F.arrow_udf(_convert, _RESULT).asNondeterministic()
+    converted = raw.withColumn("_conv", convert("value"))
     return converted.select(*[c for c in raw.columns], F.col("_conv.json").alias("json"),
                             F.col("_conv.reason").alias("reason"))
 

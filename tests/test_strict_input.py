@@ -9,6 +9,7 @@ from edge_rows import catalog_lines, review_lines
 from shelfwise.operators import catalog as cat_ops
 from shelfwise.operators import ratings
 from shelfwise.operators.components import connected_components
+from shelfwise.operators.upsert import dump_records
 from shelfwise.sources.catalog import parse_catalog_records, typed_catalog, valid_records
 from shelfwise.sources.literals import literal_to_json, normalize_dump
 from shelfwise.sources.reviews import parse_review_lines, valid_reviews
@@ -79,6 +80,13 @@ def test_surrogates_in_a_dump(spark):
     assert normalize_dump(raw).count() == 2
 
 
+def test_a_dump_line_is_converted_once(spark):
+    lines = spark.createDataFrame([("f", 1, dt.datetime(2014, 1, 1), "{'asin': 'A'}")],
+                                  "file string, line_no bigint, dumped_at timestamp, value string")
+    for frame in (normalize_dump(lines), dump_records(lines)):
+        assert frame._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_long_chain_is_one_component(spark):
     ids = [f"{i:04d}" for i in range(1000)]
     random.Random(1).shuffle(ids)
