@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import connected_components
-from shelfwise.working import materialize
+from shelfwise.working import kept_partitioning, materialize
 
 
 def related_edges(chosen: DataFrame) -> DataFrame:
@@ -75,32 +75,40 @@ def pagerank(related: DataFrame, damping: float = 0.85, tolerance: float = 1e-6)
     moves by more than ``tolerance`` relative to its value.  Each round shrinks
     the remaining error by ``damping``, so the loop ends on any graph, within
     ``tolerance * damping / (1 - damping)`` of the true ranks.
+
+    Edges and ranks are dealt by vertex once and stay where they are, so a
+    round moves only the rank that each partition passes on to each vertex.
     """
-    links = (related.select(F.col("asin").alias("src"), F.explode("related").alias("dst"))
-             .where(F.col("src") != F.col("dst")).distinct())
-    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    verts = vertices(related)
-    n = verts.count()
+    related = materialize(related, "pagerank")
+    names = materialize(vertices(related).select("asin", F.monotonically_increasing_id().alias("id")), "pagerank")
+    n = names.count()
     if n == 0:
-        return verts.select("asin", F.lit(0.0).alias("rank"))
-    edges = links.join(out_degree, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-    edges = edges.checkpoint()
-    ranks = (verts.join(out_degree.select(F.col("src").alias("asin"), F.lit(True).alias("has_out")),
-                        "asin", "left")
-             .select("asin", F.col("has_out").isNotNull().alias("has_out"),
-                     F.lit(1.0 / n).alias("rank"))).checkpoint()
+        return names.select("asin", F.lit(0.0).alias("rank"))
+    links = materialize(
+        related.select("asin", F.explode("related").alias("other")).where("asin <> other").distinct()
+        .join(names.select("asin", F.col("id").alias("src")), "asin")
+        .join(names.select(F.col("asin").alias("other"), F.col("id").alias("dst")), "other").select("src", "dst"), "pagerank")
+    with kept_partitioning(related.sparkSession):
+        ranks = _stationary(names.select("id"), links, n, damping, tolerance)
+    return names.join(ranks.hint("rebalance"), "id").select("asin", "rank")
+
+
+def _stationary(nodes: DataFrame, links: DataFrame, n: int, damping: float, tolerance: float) -> DataFrame:
+    """``(id, rank)`` of the ``n`` nodes after the last round over ``links(src, dst)``."""
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = links.repartition(parts, "src").sortWithinPartitions("src").checkpoint()
+    out_degree = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+    ranks = (nodes.join(out_degree, "id", "left").select("id", "deg", F.lit(1.0 / n).alias("rank"))
+             .repartition(parts, "id").sortWithinPartitions("id").checkpoint())
     base = (1.0 - damping) / n
     while True:
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank").alias("d"))
-        spread = dangling.select(F.coalesce(F.col("d"), F.lit(0.0)).alias("d"))
-        contrib = (edges.join(ranks.select(F.col("asin").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        d_total = spread.first()["d"]
+        d_total = ranks.where("deg is null").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+        contrib = (edges.join(ranks.select(F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("share")), "src")
+                   .groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("c")))
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(d_total / n))
-        updated = (ranks.join(contrib.withColumnRenamed("dst", "asin"), "asin", "left")
-                   .select("asin", "has_out", new_rank.alias("rank"),
-                           F.col("rank").alias("_prev"))).checkpoint()
+        updated = (ranks.join(contrib, "id", "left")
+                   .select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_prev"))).checkpoint()
         worst = updated.agg(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
         ranks = updated.drop("_prev")
         if worst < tolerance:
-            return ranks.select("asin", "rank")
+            return ranks

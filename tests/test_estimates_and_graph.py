@@ -5,9 +5,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobs import JOBS
 from shelfwise.plans import inputs
+from shelfwise.session import shared_dir
+from shelfwise.working import kept_partitioning
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +111,15 @@ def test_pagerank_matches_dense_power_iteration(spark, small, related_lists):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
 
 
+def test_kept_partitioning_spares_a_shuffle(spark):
+    shared_dir(spark)
+    with kept_partitioning(spark):
+        dealt = spark.range(100).repartition(8, "id").sortWithinPartitions("id").checkpoint()
+        plan = dealt.join(dealt.withColumnRenamed("id", "other"), F.col("id") == F.col("other"))._jdf.queryExecution()
+        assert "Exchange hashpartitioning" not in plan.executedPlan().toString()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_related_edges_rebuild_lists(spark, small, related_lists):
     rows = JOBS["related_edges"](spark, small).collect()
     rebuilt = defaultdict(dict)
