@@ -29,6 +29,10 @@ WORD_NUMBERS = 1 << 18
 HELD_BACK = 10
 
 
+def _numbers() -> HashingTF:
+    return HashingTF(numFeatures=WORD_NUMBERS, binary=True, inputCol="_words", outputCol="_numbers")
+
+
 @dataclass(frozen=True)
 class StarModel:
     """Stars by words, around the mean rating."""
@@ -40,8 +44,15 @@ class StarModel:
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add ``predicted`` to ``texts(text, ...)``; a text without words gets nearly the mean."""
         guessed = self.by_words.transform(texts.withColumn("_words", words(F.col("text"))))
+        return self._with_stars(guessed, texts.columns)
+
+    def predict_numbered(self, texts: DataFrame) -> DataFrame:
+        """Add ``predicted`` to texts whose words have their numbers."""
+        return self._with_stars(self.by_words.stages[-1].transform(texts), texts.columns)
+
+    def _with_stars(self, guessed: DataFrame, kept: list[str]) -> DataFrame:
         value = F.lit(self.mean) + F.lit(self.trust) * (F.col("_guess") - F.lit(self.mean))
-        return guessed.select(*texts.columns, F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), value)).alias("predicted"))
+        return guessed.select(*kept, F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), value)).alias("predicted"))
 
     def save(self, path: str) -> None:
         self.by_words.save(f"{path}/words")
@@ -58,11 +69,9 @@ def _learn(rated: DataFrame, trust: float = 1.0) -> StarModel | None:
     reviews, mean = rated.agg(F.count(F.lit(1)), F.avg("rating")).first()
     if not reviews:
         return None
-    numbers = HashingTF(numFeatures=WORD_NUMBERS, binary=True, inputCol="_words", outputCol="_numbers")
     fit = LinearRegression(featuresCol="_numbers", labelCol="rating", predictionCol="_guess", solver="l-bfgs",
                            regParam=PRIOR / reviews, standardization=False)
-    learned = fit.fit(numbers.transform(rated.withColumn("_words", words(F.col("text")))))
-    return StarModel(mean, trust, PipelineModel([numbers, learned]))
+    return StarModel(mean, trust, PipelineModel([_numbers(), fit.fit(rated)]))
 
 
 def learn_stars(rated: DataFrame) -> tuple[StarModel | None, DataFrame | None]:
@@ -71,11 +80,13 @@ def learn_stars(rated: DataFrame) -> tuple[StarModel | None, DataFrame | None]:
     Equal texts are kept out together.  There is no model without rated texts,
     and no error where none could be kept out.
     """
-    rated = materialize(rated.select("text", "rating"), "stars")
-    out = F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0
+    # learning reads the texts many times, so their words are found only once
+    rated = materialize(_numbers().transform(rated.select("text", "rating", words(F.col("text")).alias("_words"))).select(
+        "rating", "_numbers", (F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0).alias("held_back")), "stars")
+    out = F.col("held_back")
     trial, trust, error = _learn(rated.where(~out)), 0.0, None
     if trial is not None:
-        tried = materialize(trial.predict(rated.where(out)), "stars")
+        tried = materialize(trial.predict_numbered(rated.where(out)).select("rating", "predicted"), "stars")
 
         def off(name: str) -> Column:
             return F.col(name) - F.lit(trial.mean)

@@ -90,6 +90,19 @@ def test_stars_of_given_reviews(spark, small):
     assert error.first().error <= error.first().error_of_mean + 1e-9
 
 
+def test_words_are_found_once_for_learning(spark, monkeypatch):
+    found, words = [], stars.words
+
+    def noted(text):
+        found.append(text)
+        return words(text)
+    monkeypatch.setattr(stars, "words", noted)
+    rated = [(f"{word} {i}", rating) for i in range(40) for word, rating in (("great", 5.0), ("poor", 1.0))]
+    model, error = stars.learn_stars(spark.createDataFrame(rated, "text string, rating double"))
+    assert model is not None and error is not None
+    assert len(found) == 1
+
+
 def test_nothing_to_learn_from(spark, tmp_path):
     write_reviews(spark, tmp_path, [{"asin": "A", "reviewText": "fine", "reviewerID": "R"}])
     assert reviewers.rate_unrated_reviews(spark, str(tmp_path)).collect() == []
