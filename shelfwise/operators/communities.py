@@ -34,10 +34,10 @@ JOINED_ROUNDS = 8
 
 
 def _links(related: DataFrame) -> DataFrame:
-    """``(a, b)`` in both directions for each two different ids of which one lists the other."""
+    """``(a, b)``, a before b, for each two different ids of which one lists the other."""
     listed = related.select("asin", F.explode("related").alias("other")).where("asin <> other")
-    once = listed.select(F.least("asin", "other").alias("a"), F.greatest("asin", "other").alias("b")).distinct()
-    return materialize(once.union(once.select("b", "a")), "communities")
+    return materialize(listed.select(F.least("asin", "other").alias("a"), F.greatest("asin", "other").alias("b")).distinct(),
+                       "communities")
 
 
 def _share(group: Column, round_no: int) -> Column:
@@ -47,19 +47,26 @@ def _share(group: Column, round_no: int) -> Column:
 
 
 def _moves(pairs: DataFrame, ends: int, round_no: int) -> DataFrame | None:
-    """``(node, target)`` for groups that join another in this round; None when no merge gains anything."""
+    """``(node, target)`` and the ends of both for groups that join another in this round.
+
+    None when no merge gains anything.
+    """
     def luck(group: str) -> Column:
         return F.xxhash64(F.col(group), F.lit(round_no))
 
+    def seen_from(one: str, other: str) -> Column:
+        return F.struct(F.col(one).alias("node"), F.col(f"{one}_ends").alias("node_ends"),
+                        F.col(other).alias("target"), F.col(f"{other}_ends").alias("target_ends"))
+
     # both sides of a pair see the same closeness and tie-break, so the closest pair of all is closest for both
-    tie = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"), F.lit(round_no))
     by_chance = F.col("a_ends") * F.col("b_ends")
+    gaining = pairs.where(F.col("links") - by_chance / F.lit(ends) > NOTHING).select(
+        (F.col("links") / by_chance).alias("closeness"), F.xxhash64("a", "b", F.lit(round_no)).alias("tie"), "links",
+        F.explode(F.array(seen_from("a", "b"), seen_from("b", "a"))).alias("_side"))
     closest = materialize(
-        pairs.where(F.col("links") - by_chance / F.lit(ends) > NOTHING)
-        .groupBy("a", "a_ends").agg(F.max(F.struct((F.col("links") / by_chance).alias("closeness"), tie.alias("tie"), "b",
-                                                   "links", "b_ends")).alias("best"))
-        .select(F.col("a").alias("node"), F.col("a_ends").alias("node_ends"), F.col("best.b").alias("target"),
-                "best.closeness", "best.links", F.col("best.b_ends").alias("target_ends")), "communities")
+        gaining.select("_side.*", "closeness", "tie", "links").groupBy("node", "node_ends")
+        .agg(F.max(F.struct("closeness", "tie", "target", "links", "target_ends")).alias("best"))
+        .select("node", "node_ends", "best.target", "best.closeness", "best.links", "best.target_ends"), "communities")
     if closest.isEmpty():
         return None
     stays = luck("node") > luck("target")
@@ -74,7 +81,31 @@ def _moves(pairs: DataFrame, ends: int, round_no: int) -> DataFrame | None:
     by_then = F.col("target_ends") + F.col("joining") - F.col("node_ends")
     return materialize(
         asking.join(held.hint("rebalance"), ["target", "share"])
-        .where(F.col("links") - F.col("node_ends") * by_then / F.lit(ends) > NOTHING).select("node", "target"), "communities")
+        .where(F.col("links") - F.col("node_ends") * by_then / F.lit(ends) > NOTHING)
+        .select("node", "node_ends", "target", "target_ends"), "communities")
+
+
+def _changes(moves: DataFrame) -> DataFrame:
+    """``(node, to, to_ends)``: the group that each moving group and each of their hosts belongs to afterwards."""
+    hosts = moves.groupBy(F.col("target").alias("to"), "target_ends").agg(F.sum("node_ends").alias("joined")).select(
+        "to", (F.col("target_ends") + F.col("joined")).alias("to_ends"))
+    joined = moves.select("node", F.col("target").alias("to")).join(hosts.hint("rebalance"), "to")
+    return materialize(joined.select("node", "to", "to_ends").union(hosts.select("to", "to", "to_ends")), "communities")
+
+
+def _merged(pairs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The linked pairs of groups after the changes, each once."""
+    for side in ("a", "b"):
+        after = changes.select(F.col("node").alias(side), F.col("to").alias("_to"), F.col("to_ends").alias("_ends"))
+        pairs = (pairs.join(after.hint("rebalance"), side, "left")
+                 .withColumns({side: F.coalesce("_to", side), f"{side}_ends": F.coalesce("_ends", f"{side}_ends")})
+                 .drop("_to", "_ends"))
+    in_order = F.col("a") < F.col("b")
+    columns = {"a": "b", "a_ends": "b_ends", "b": "a", "b_ends": "a_ends"}
+    return materialize(
+        pairs.where("a <> b")
+        .select(*[F.when(in_order, F.col(name)).otherwise(F.col(other)).alias(name) for name, other in columns.items()], "links")
+        .groupBy(*columns).agg(F.sum("links").alias("links")), "communities")
 
 
 def product_communities(related: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,35 +116,32 @@ def product_communities(related: DataFrame) -> tuple[DataFrame, DataFrame]:
     of links inside communities, less the share to be expected by chance.
     """
     links = _links(related)
-    groups = materialize(links.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("ends")), "communities")
-    ends = links.count()
-    members = materialize(vertices(related).where("asin is not null").select("asin", F.col("asin").alias("community")),
+    ends = 2 * links.count()
+    own_ends = materialize(links.select(F.explode(F.array("a", "b")).alias("asin"))
+                           .groupBy("asin").agg(F.count(F.lit(1)).alias("ends")), "communities")
+    members = materialize(vertices(related).where("asin is not null").join(own_ends.hint("rebalance"), "asin", "left")
+                          .select("asin", F.col("asin").alias("community"), F.coalesce("ends", F.lit(0)).alias("ends")),
                           "communities")
-
-    def with_ends(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("ends").alias(f"{side}_ends"))
-                               .hint("rebalance"), side)
-        return materialize(pairs, "communities")
-
-    pairs, round_no = with_ends(links.withColumn("links", F.lit(1).cast("bigint"))), 0
+    pairs = links.withColumn("links", F.lit(1).cast("bigint"))
+    for side in ("a", "b"):
+        pairs = pairs.join(own_ends.select(F.col("asin").alias(side), F.col("ends").alias(f"{side}_ends"))
+                           .hint("rebalance"), side)
+    pairs, round_no = materialize(pairs, "communities"), 0
     while (moves := _moves(pairs, ends, round_no)) is not None:
         round_no += 1
-
-        def moved(frame: DataFrame, column: str) -> DataFrame:
-            after = moves.select(F.col("node").alias(column), F.col("target").alias("_to")).hint("rebalance")
-            return frame.join(after, column, "left").withColumn(column, F.coalesce("_to", column)).drop("_to")
-        members = moved(members, "community").select("asin", "community")
+        after = moves.select(F.col("node").alias("community"), F.col("target").alias("_to")).hint("rebalance")
+        members = members.join(after, "community", "left").select(
+            "asin", F.coalesce("_to", "community").alias("community"), "ends")
         if round_no % JOINED_ROUNDS == 0:
             members = materialize(members, "communities")
-        groups = materialize(moved(groups, "node").groupBy("node").agg(F.sum("ends").alias("ends")), "communities")
-        pairs = with_ends(moved(moved(pairs.select("a", "b", "links"), "a"), "b").where("a <> b")
-                          .groupBy("a", "b").agg(F.sum("links").alias("links")))
+        pairs = _merged(pairs, _changes(moves))
     members = materialize(members, "communities")
-    sizes = materialize(members.groupBy("community").agg(F.count(F.lit(1)).alias("size")), "communities")
-    chance = groups.agg(F.coalesce(F.sum((F.col("ends") / F.lit(max(ends, 1))) ** 2), F.lit(0.0)).alias("chance"))
-    across = pairs.agg(F.coalesce(F.sum("links"), F.lit(0)).alias("across"))
-    report = (sizes.agg(F.count(F.lit(1)).alias("communities")).join(chance).join(across)  # one row each
+    sizes = materialize(members.groupBy("community").agg(F.count(F.lit(1)).alias("size"), F.sum("ends").alias("ends")),
+                        "communities")
+    chance = F.coalesce(F.sum((F.col("ends") / F.lit(max(ends, 1))) ** 2), F.lit(0.0))
+    across = pairs.agg((2 * F.coalesce(F.sum("links"), F.lit(0))).alias("across"))
+    report = (sizes.agg(F.count(F.lit(1)).alias("communities"), chance.alias("chance")).join(across)  # one row each
               .select("communities", F.when(F.lit(ends > 0), 1 - F.col("across") / F.lit(max(ends, 1)) - F.col("chance"))
                       .otherwise(0.0).alias("quality")))
-    return members.join(sizes.hint("rebalance"), "community").select("asin", "community", "size"), report
+    return members.select("asin", "community").join(
+        sizes.select("community", "size").hint("rebalance"), "community").select("asin", "community", "size"), report

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+from shelfwise.operators import communities
 from shelfwise.operators.communities import product_communities
 from shelfwise.plans import graph, inputs
 
@@ -77,6 +78,14 @@ def test_no_links(spark):
     assert found.collect() == [] and tuple(report.first()) == (0, 0.0)
 
 
+def test_linked_groups_stay_stored_once_when_others_join(spark):
+    pairs = spark.createDataFrame([("a", 2, "b", 2, 1), ("a", 2, "c", 3, 1), ("b", 2, "c", 3, 1), ("c", 3, "d", 1, 1)],
+                                  "a string, a_ends long, b string, b_ends long, links long")
+    moves = spark.createDataFrame([("a", 2, "d", 1)], "node string, node_ends long, target string, target_ends long")
+    merged = communities._merged(pairs, communities._changes(moves))
+    assert sorted(map(tuple, merged.collect())) == [("b", 2, "c", 3, 1), ("b", 2, "d", 3, 1), ("c", 3, "d", 3, 2)]
+
+
 def test_given_catalogue(spark, small):
     related = {row.asin: row.related for row in inputs.related(spark, small).collect()}
     check(related, graph.product_communities(spark, small).collect())
